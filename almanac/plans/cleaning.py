@@ -58,3 +58,27 @@ def tidy_catalog(current: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(c))
     return current.select(*cols)
+
+
+# DuckDB statements of the same cleaning, used to cross-check the jobs.
+CLEAN_OBSERVATIONS_SQL = r"""
+SELECT load_id, line_no, file_name,
+       trim(series_id, ' ') AS series_id,
+       trim("year", ' ') AS "year",
+       trim(period, ' ') AS period,
+       CASE WHEN regexp_full_match(trim("value", ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN CAST(trim("value", ' ') AS DECIMAL(28, 12)) END AS value_exact,
+       CASE WHEN regexp_full_match(trim("value", ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN CAST(trim("value", ' ') AS DOUBLE) END AS "value",
+       nullif(trim(footnote_codes, ' '), '') AS footnote_codes,
+       published_at, loaded_at
+FROM observations
+"""
+
+CURRENT_CATALOG_SQL = r"""
+SELECT * EXCLUDE (rn) FROM (
+  SELECT trim(series_id, ' ') AS sid, *,
+         row_number() OVER (PARTITION BY trim(series_id, ' ')
+                            ORDER BY updated_at DESC, series_title DESC NULLS LAST) AS rn
+  FROM series_catalog) WHERE rn = 1
+"""

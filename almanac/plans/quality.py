@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from almanac.functions import text as T
 from almanac.plans.cleaning import clean_observations, current_catalog
 from almanac.sources.tables import read_table
+from almanac.plans.cleaning import CLEAN_OBSERVATIONS_SQL as _CLEAN
+from almanac.plans.cleaning import CURRENT_CATALOG_SQL as _CAT
 
 # The code list that explains footnote codes.
 FOOTNOTE_LIST = "footnote"
@@ -144,3 +146,75 @@ def missing_periods_job(spark: SparkSession, root: str) -> DataFrame:
 
 def conflicting_observations_job(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_observations(read_table(spark, root, "observations"))
+
+
+# DuckDB statements of the checks, used to cross-check the jobs --------------------
+
+FOOTNOTE_SUMMARY_SQL = """
+WITH codes AS (
+  SELECT trim(unnest(string_split(footnote_codes, ',')), ' ') AS code FROM observations
+  WHERE footnote_codes IS NOT NULL),
+counts AS (SELECT code, count(*) AS n_rows FROM codes WHERE code <> '' GROUP BY code),
+texts AS (SELECT trim(code, ' ') AS code, min(trim(code_text, ' ')) AS code_text
+          FROM code_lists WHERE list_name = 'footnote' GROUP BY 1)
+SELECT counts.code, n_rows, texts.code_text FROM counts LEFT JOIN texts USING (code)
+"""
+
+FILE_LOAD_SUMMARY_SQL = """
+SELECT file_name, count(DISTINCT load_id) AS n_loads, count(*) AS n_rows,
+       count(DISTINCT trim(series_id, ' ')) AS n_series,
+       count(*) FILTER (WHERE period IS NULL) AS n_short,
+       min(loaded_at) AS first_loaded_at, max(loaded_at) AS last_loaded_at
+FROM observations GROUP BY file_name
+"""
+
+UNPARSEABLE_VALUES_SQL = r"""
+SELECT file_name, trim("value", ' ') AS value_text, count(*) AS n_rows
+FROM observations
+WHERE trim("value", ' ') <> ''
+  AND NOT regexp_full_match(trim("value", ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+GROUP BY 1, 2
+"""
+
+UNKNOWN_SERIES_SQL = """
+SELECT trim(series_id, ' ') AS series_id, count(*) AS n_rows FROM observations
+WHERE trim(series_id, ' ') NOT IN (SELECT trim(series_id, ' ') FROM series_catalog)
+GROUP BY 1
+"""
+
+SERIES_COVERAGE_SQL = f"""
+WITH cat AS ({_CAT}),
+o AS (SELECT trim(series_id, ' ') AS sid, CAST(trim("year", ' ') AS INTEGER) AS y
+      FROM observations WHERE regexp_full_match(trim("year", ' '), '[0-9]{{4}}'))
+SELECT cat.sid AS series_id, cat.begin_year, cat.end_year, count(o.y) AS n_rows,
+       min(o.y) AS first_year, max(o.y) AS last_year,
+       count(*) FILTER (WHERE o.y < cat.begin_year OR o.y > cat.end_year) AS n_outside
+FROM cat LEFT JOIN o ON o.sid = cat.sid
+GROUP BY cat.sid, cat.begin_year, cat.end_year
+"""
+
+MISSING_PERIODS_SQL = f"""
+WITH cat AS ({_CAT}),
+c AS ({_CLEAN}),
+years AS (SELECT sid, unnest(range(begin_year, end_year + 1)) AS y,
+                 left(trim(begin_period, ' '), 1) AS kind
+          FROM cat WHERE begin_year <= end_year),
+per AS (SELECT * FROM (VALUES ('Q','Q01'),('Q','Q02'),('Q','Q03'),('Q','Q04'),
+        ('M','M01'),('M','M02'),('M','M03'),('M','M04'),('M','M05'),('M','M06'),
+        ('M','M07'),('M','M08'),('M','M09'),('M','M10'),('M','M11'),('M','M12'),
+        ('A','A01')) AS t(kind, period)),
+expected AS (SELECT sid AS series_id, CAST(y AS INTEGER) AS "year", period
+             FROM years JOIN per USING (kind))
+SELECT e.series_id, e."year", e.period FROM expected e
+WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.series_id = e.series_id
+                  AND c."year" = CAST(e."year" AS VARCHAR) AND c.period = e.period
+                  AND c.value_exact IS NOT NULL)
+"""
+
+CONFLICTING_OBSERVATIONS_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT series_id, "year", period, count(DISTINCT value_exact) AS n_values,
+       CAST(min(value_exact) AS DOUBLE) AS min_value, CAST(max(value_exact) AS DOUBLE) AS max_value,
+       count(DISTINCT load_id) AS n_loads
+FROM c WHERE period IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT value_exact) >= 2
+"""

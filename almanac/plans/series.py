@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 
 from almanac.functions import text as T
 from almanac.operators.ranking import first_per_group, top_k_per_group
+from almanac.plans.cleaning import CLEAN_OBSERVATIONS_SQL as _CLEAN
+from almanac.plans.cleaning import CURRENT_CATALOG_SQL as _CAT
 from almanac.plans.cleaning import clean_observations, current_catalog
 from almanac.sources.tables import read_table
 
@@ -156,3 +158,53 @@ def best_period_with_titles_job(spark: SparkSession, root: str) -> DataFrame:
 
 def series_range_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return series_range_stats(read_table(spark, root, "observations"))
+
+
+# DuckDB statements of the reports, used to cross-check the jobs ------------------
+
+PERIOD_TOTALS_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT series_id, "year", CAST(sum(value_exact) AS DOUBLE) AS total_value,
+       count(*) AS n_rows, count(value_exact) AS n_values
+FROM c GROUP BY series_id, "year"
+"""
+
+_RANKED_SQL = f"""
+WITH c AS ({_CLEAN}),
+t AS (SELECT series_id, "year", sum(value_exact) AS total FROM c GROUP BY series_id, "year")
+SELECT series_id, "year", CAST(total AS DOUBLE) AS total_value,
+       row_number() OVER (PARTITION BY series_id
+                          ORDER BY total DESC NULLS LAST, "year" ASC NULLS LAST) AS rnk
+FROM t
+"""
+
+BEST_PERIOD_SQL = f"""
+SELECT series_id, "year", total_value FROM ({_RANKED_SQL}) WHERE rnk = 1 ORDER BY series_id
+"""
+
+TOP_K_PERIODS_SQL = f"""
+SELECT series_id, CAST(rnk AS INTEGER) AS "rank", "year", total_value
+FROM ({_RANKED_SQL}) WHERE rnk <= 3
+"""
+
+BEST_PERIOD_PREVIEW_SQL = f"""
+SELECT series_id, "year", total_value FROM ({_RANKED_SQL}) WHERE rnk = 1
+ORDER BY series_id LIMIT 20
+"""
+
+BEST_PERIOD_WITH_TITLES_SQL = f"""
+WITH b AS (SELECT series_id, "year", total_value FROM ({_RANKED_SQL}) WHERE rnk = 1),
+cat AS ({_CAT})
+SELECT b.series_id, b."year", b.total_value, cat.survey_code, cat.seasonal,
+       trim(cat.series_title, ' ') AS series_title
+FROM b LEFT JOIN cat ON b.series_id = cat.sid ORDER BY b.series_id
+"""
+
+SERIES_RANGE_STATS_SQL = f"""
+WITH c AS ({_CLEAN})
+SELECT series_id, count(value_exact) AS n_values,
+       CAST(avg(value_exact) AS DOUBLE) AS mean_value, stddev_samp("value") AS stddev_value
+FROM c
+WHERE regexp_full_match("year", '[0-9]{{4}}') AND CAST("year" AS INTEGER) BETWEEN 2013 AND 2018
+GROUP BY series_id
+"""
