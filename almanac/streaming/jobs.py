@@ -37,10 +37,11 @@ RELEASE_LATENESS = "7 days"
 
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table `name`: its Parquet file(s) `<root>/<name>.parquet`, plus any
-    later file of that name pattern dropped into `root`."""
+    """Stream table `name`: the file `<root>/<name>.parquet` plus every file
+    `<root>/<name>-*.parquet` that arrives later, each processed once."""
     schema = read_table(spark, root, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(root)
