@@ -80,6 +80,6 @@ def is_blank(c) -> Column:
 
 
 def word_count(c) -> Column:
-    """Number of maximal runs of characters other than space, tab, CR, LF."""
-    c = _col(c)
-    return F.size(F.regexp_extract_all(c, F.lit(f"[^ \\t\\r\\n]+"), 0))
+    """Number of maximal runs of characters other than space, tab, CR, LF
+    (counted by the matcher; no array of words is built)."""
+    return F.regexp_count(_col(c), F.lit("[^ \\t\\r\\n]+"))

@@ -2,7 +2,7 @@
 
 import pytest
 
-from almanac.plans import mirror, quality, sentiment, series, store
+from almanac.plans import api, mirror, quality, sentiment, series, store
 from tests.helpers import duck, rows_of
 
 CASES = [
@@ -28,6 +28,16 @@ CASES = [
     (mirror.remote_fetch_status_job, mirror.REMOTE_FETCH_STATUS_SQL),
     (sentiment.text_input_profile_job, sentiment.TEXT_INPUT_PROFILE_SQL),
     (sentiment.latest_model_version_job, sentiment.LATEST_MODEL_VERSION_SQL),
+    (api.response_check_job, api.API_RESPONSE_CHECK_SQL),
+    (api.endpoint_summary_job, api.API_ENDPOINT_SUMMARY_SQL),
+    (api.load_envelope_job, api.LOAD_ENVELOPE_SQL),
+    (api.snapshot_json_job, api.SNAPSHOT_JSON_SQL),
+    (api.load_current_snapshots_job, api.LOAD_CURRENT_SNAPSHOTS_SQL),
+    (api.range_stats_job, api.RANGE_STATS_SQL),
+    (api.range_stats_by_nation_job, api.RANGE_STATS_BY_NATION_SQL),
+    (api.enrich_series_job, api.ENRICH_SERIES_SQL),
+    (api.latest_population_job, api.LATEST_POPULATION_SQL),
+    (api.population_revisions_job, api.POPULATION_REVISIONS_SQL),
 ]
 
 
