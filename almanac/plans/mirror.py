@@ -266,13 +266,16 @@ def apply_plan(plan: DataFrame, landing_root: str, max_tasks_per_dest: int = 4)
                         path = files.safe_join(folder, name)
                         if path is None:
                             out.append((dest, name, "refused"))
-                            continue
-                        files.write_if_changed(path, bytes(content))
-                        out.append((dest, name, "written"))
+                        elif content is None:
+                            out.append((dest, name, "no content"))
+                        else:
+                            files.write_if_changed(path, bytes(content))
+                            out.append((dest, name, "written"))
                     else:
                         out.append((dest, name, files.delete_file(folder, name)))
-                except OSError as exc:
-                    out.append((dest, name, f"error: {exc.strerror or exc}"))
+                except Exception as exc:
+                    # One failed file is reported and never stops the others.
+                    out.append((dest, name, f"error: {type(exc).__name__}: {exc}"))
             yield pd.DataFrame(out, columns=["dest", "name", "effect"])
 
     return spread.select("dest", "name", "action", "content").mapInPandas(
@@ -486,7 +489,7 @@ FROM landed_files GROUP BY dest
 
 REMOTE_FETCH_STATUS_SQL = """
 WITH r AS (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC,
-                                        http_status ASC, etag ASC NULLS LAST) AS rn,
+                                        http_status ASC, etag ASC NULLS FIRST) AS rn,
                   count(*) OVER (PARTITION BY url) AS n_fetches,
                   count(*) FILTER (WHERE http_status = 200) OVER (PARTITION BY url) AS n_ok
            FROM remote_files)
@@ -494,3 +497,144 @@ SELECT url, n_fetches, n_ok, http_status AS latest_status, fetched_at AS latest_
        CASE WHEN http_status = 200 THEN CAST(octet_length(content) AS BIGINT) END AS latest_bytes
 FROM r WHERE rn = 1
 """
+
+
+def _quote(text: str) -> str:
+    return "'" + text.replace("'", "''") + "'"
+
+
+LISTING_NAMES_SQL = f"""
+WITH hrefs AS (
+  SELECT page_id, base_url, dest, unnest(regexp_extract_all(
+           regexp_replace(regexp_replace(html, {_quote(H.COMMENT_PATTERN)}, '', 'g'),
+                          {_quote(H.SCRIPT_PATTERN)}, '', 'g'),
+           {_quote(H.ANCHOR_HREF_PATTERN)}, 1)) AS v
+  FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL),
+vals AS (
+  SELECT page_id, base_url, dest,
+         replace(CASE WHEN starts_with(v, '"') OR starts_with(v, '''')
+                      THEN substr(v, 2, length(v) - 2) ELSE v END, '&amp;', '&') AS href
+  FROM hrefs),
+names AS (SELECT page_id, base_url, dest, split_part(regexp_extract(href, '[^/]*$'), '?', 1) AS name
+          FROM vals)
+SELECT DISTINCT page_id, base_url, dest, name FROM names
+WHERE name <> '' AND contains(name, '.') AND name NOT IN ('.', '..')
+"""
+
+_LATEST_FETCH_SQL = """
+SELECT url, http_status, fetched_at,
+       CASE WHEN http_status = 200 THEN CAST(octet_length(content) AS BIGINT) END AS n_bytes
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, http_status ASC,
+                                   etag ASC NULLS FIRST) AS rn FROM remote_files {where})
+WHERE rn = 1
+"""
+
+_PLAN_SQL = f"""
+WITH names AS ({LISTING_NAMES_SQL}),
+lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY dest
+                                                   ORDER BY fetched_at DESC, page_id DESC) AS rn
+                      FROM listing_pages WHERE http_status = 200) WHERE rn = 1),
+src AS (SELECT n.dest, n.name FROM names n JOIN lp USING (page_id)),
+dst AS (SELECT dest, name FROM landed_files WHERE dest IN (SELECT dest FROM lp)),
+counts AS (SELECT lp.dest, lp.base_url, count(src.name) AS n_listed
+           FROM lp LEFT JOIN src USING (dest) GROUP BY lp.dest, lp.base_url)
+SELECT p.*, counts.base_url, counts.n_listed FROM (
+  SELECT coalesce(s.dest, d.dest) AS dest, coalesce(s.name, d.name) AS name,
+         CASE WHEN s.name IS NOT NULL AND d.name IS NOT NULL THEN 'keep'
+              WHEN s.name IS NOT NULL THEN 'add' ELSE 'delete' END AS action
+  FROM src s FULL OUTER JOIN dst d ON s.dest = d.dest AND s.name = d.name) p
+JOIN counts USING (dest)
+"""
+
+SYNC_PLAN_SQL = f"SELECT dest, name, action FROM ({_PLAN_SQL})"
+
+SYNC_SUMMARY_SQL = f"""
+SELECT dest, count(*) FILTER (WHERE action IN ('add', 'keep')) AS n_source,
+       count(*) FILTER (WHERE action IN ('delete', 'keep')) AS n_landed,
+       count(*) FILTER (WHERE action = 'add') AS n_add,
+       count(*) FILTER (WHERE action = 'delete') AS n_delete,
+       count(*) FILTER (WHERE action = 'keep') AS n_keep
+FROM ({SYNC_PLAN_SQL}) GROUP BY dest
+"""
+
+SYNC_PLAN_WITH_UPDATES_SQL = f"""
+WITH p AS ({_PLAN_SQL}),
+good AS ({_LATEST_FETCH_SQL.format(where="WHERE http_status = 200")})
+SELECT p.dest, p.name,
+       CASE WHEN p.action = 'keep' AND good.n_bytes IS NOT NULL AND good.n_bytes <> l.size_bytes
+            THEN 'update' ELSE p.action END AS action
+FROM p LEFT JOIN good ON good.url = p.base_url || p.name
+LEFT JOIN landed_files l ON l.dest = p.dest AND l.name = p.name
+"""
+
+DOWNLOAD_MISSING_FILES_SQL = f"""
+WITH p AS ({_PLAN_SQL}),
+f AS ({_LATEST_FETCH_SQL.format(where="")})
+SELECT p.dest, p.name, p.base_url || p.name AS url, f.http_status,
+       coalesce(f.http_status = 200, false) AS ok,
+       CASE WHEN f.http_status = 200 THEN f.n_bytes END AS n_bytes
+FROM p LEFT JOIN f ON f.url = p.base_url || p.name WHERE p.action = 'add'
+"""
+
+PURGE_STALE_FILES_SQL = f"""
+SELECT dest, name, CASE WHEN n_listed = 0 THEN 'refused' ELSE 'deleted' END AS status
+FROM ({_PLAN_SQL}) WHERE action = 'delete'
+"""
+
+LISTING_FETCH_STATUS_SQL = f"""
+WITH names AS ({LISTING_NAMES_SQL}),
+per_page AS (SELECT page_id, count(*) AS n FROM names GROUP BY page_id),
+pages AS (SELECT lp.*, coalesce(per_page.n, 0) AS n_names,
+                 row_number() OVER (PARTITION BY base_url ORDER BY fetched_at DESC, page_id DESC) AS rn
+          FROM listing_pages lp LEFT JOIN per_page USING (page_id))
+SELECT base_url, count(*) AS n_fetches, count(*) FILTER (WHERE http_status = 200) AS n_ok,
+       count(*) FILTER (WHERE http_status = 200 AND n_names = 0) AS n_empty_ok,
+       max(fetched_at) AS last_fetched_at, max(http_status) FILTER (WHERE rn = 1) AS last_status
+FROM pages GROUP BY base_url
+"""
+
+_MIRROR_SQL = f"""
+WITH names AS ({LISTING_NAMES_SQL}),
+lp AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY base_url
+                                                   ORDER BY fetched_at DESC, page_id DESC) AS rn
+                      FROM listing_pages) WHERE rn = 1),
+ok AS (SELECT * FROM lp WHERE http_status = 200),
+src AS (SELECT n.dest, n.name FROM names n JOIN ok USING (page_id)),
+dst AS (SELECT l.dest, l.name, l.size_bytes FROM landed_files l WHERE l.dest IN (SELECT dest FROM ok)),
+counts AS (SELECT ok.dest, ok.base_url, count(src.name) AS n_listed
+           FROM ok LEFT JOIN src USING (dest) GROUP BY ok.dest, ok.base_url),
+plan AS (
+  SELECT coalesce(s.dest, d.dest) AS dest, coalesce(s.name, d.name) AS name, d.size_bytes,
+         CASE WHEN s.name IS NOT NULL AND d.name IS NOT NULL THEN 'keep'
+              WHEN s.name IS NOT NULL THEN 'add' ELSE 'delete' END AS action
+  FROM src s FULL OUTER JOIN dst d ON s.dest = d.dest AND s.name = d.name),
+f AS ({_LATEST_FETCH_SQL.format(where="")}),
+rows AS (
+  SELECT plan.dest, plan.name, plan.action,
+         CASE WHEN action = 'keep' THEN 'unchanged'
+              WHEN action = 'delete' THEN CASE WHEN n_listed = 0 THEN 'refused' ELSE 'deleted' END
+              WHEN f.http_status = 200 THEN 'ok'
+              WHEN f.http_status IS NULL THEN 'not fetched' ELSE 'failed' END AS status,
+         CASE WHEN action = 'add' AND f.http_status <> 200 THEN CAST(f.http_status AS VARCHAR) END
+              AS error,
+         CASE WHEN action = 'add' AND f.http_status = 200 THEN f.n_bytes END AS n_bytes,
+         plan.size_bytes
+  FROM plan JOIN counts USING (dest) LEFT JOIN f ON f.url = counts.base_url || plan.name)
+SELECT * FROM rows
+UNION ALL
+SELECT dest, NULL, 'error', 'failed', CAST(http_status AS VARCHAR), NULL, NULL
+FROM lp WHERE http_status <> 200
+"""
+
+SYNC_MIRROR_SQL = f"SELECT dest, name, action, status, error FROM ({_MIRROR_SQL})"
+
+MIRROR_STATE_AFTER_SYNC_SQL = f"""
+WITH m AS ({_MIRROR_SQL})
+SELECT dest, name, size_bytes AS n_bytes FROM m
+WHERE action = 'keep' OR (action = 'delete' AND status = 'refused')
+UNION ALL
+SELECT dest, name, n_bytes FROM m WHERE action = 'add' AND status = 'ok'
+UNION ALL
+SELECT l.dest, l.name, l.size_bytes FROM landed_files l
+WHERE l.dest IN (SELECT dest FROM m WHERE action = 'error')
+"""

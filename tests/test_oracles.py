@@ -38,6 +38,15 @@ CASES = [
     (api.enrich_series_job, api.ENRICH_SERIES_SQL),
     (api.latest_population_job, api.LATEST_POPULATION_SQL),
     (api.population_revisions_job, api.POPULATION_REVISIONS_SQL),
+    (mirror.listing_file_names_job, mirror.LISTING_NAMES_SQL),
+    (mirror.sync_plan_job, mirror.SYNC_PLAN_SQL),
+    (mirror.sync_summary_job, mirror.SYNC_SUMMARY_SQL),
+    (mirror.sync_plan_with_updates_job, mirror.SYNC_PLAN_WITH_UPDATES_SQL),
+    (mirror.download_missing_files_job, mirror.DOWNLOAD_MISSING_FILES_SQL),
+    (mirror.purge_stale_files_job, mirror.PURGE_STALE_FILES_SQL),
+    (mirror.listing_fetch_status_job, mirror.LISTING_FETCH_STATUS_SQL),
+    (mirror.sync_mirror_job, mirror.SYNC_MIRROR_SQL),
+    (mirror.mirror_state_after_sync_job, mirror.MIRROR_STATE_AFTER_SYNC_SQL),
 ]
 
 
@@ -46,6 +55,13 @@ def test_job_matches_sql(spark, sf01, job, sql):
     assert rows_of(job(spark, sf01)) == duck(sf01, sql)
 
 
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_sql_on_odd_rows(spark, job, sql):
+    from tests.conftest import data_dir
+    odd = f"{data_dir()}/odd"
+    assert rows_of(job(spark, odd)) == duck(odd, sql)
+
+
 def test_best_period_is_ordered(spark, sf01):
     ids = [r.series_id for r in series.best_period_job(spark, sf01).collect()]
     assert ids == sorted(ids)
