@@ -42,14 +42,20 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch: DataFrame,
     batch = batch.select(*cols)
     if _exists(spark, table):
         current = spark.read.schema(batch.schema).parquet(table).select(*cols)
-        touched = batch.select(partition_col).distinct()
-        # Null partition values must match too, hence the null-safe join.
-        old = current.join(touched, current[partition_col].eqNullSafe(touched[partition_col]),
-                           "left_semi")
+        # One value per touched partition folder: a short list, used as a
+        # static filter so only those folders are read.
+        touched = [r[0] for r in batch.select(partition_col).distinct().collect()]
+        keep = F.col(partition_col).isin([t for t in touched if t is not None])
+        if None in touched:
+            keep = keep | F.col(partition_col).isNull()
+        old = current.filter(keep)
         merged = reduce_latest(old.unionByName(batch), keys, order, carry)
     else:
         merged = reduce_latest(batch, keys, order, carry)
-    merged.write.mode("overwrite").partitionBy(partition_col).parquet(staging)
+    # REBALANCE groups rows by folder (splitting a folder that is too big), so
+    # each folder is written as a few files rather than one per task.
+    (merged.hint("rebalance", partition_col)
+     .write.mode("overwrite").partitionBy(partition_col).parquet(staging))
     staged = spark.read.schema(batch.schema).parquet(staging).select(*cols)
     (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(partition_col).parquet(table))

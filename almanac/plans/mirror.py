@@ -11,8 +11,6 @@ the plan has been written, so a retried task re-reads the same plan.
 
 from __future__ import annotations
 
-import hashlib
-
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -21,17 +19,13 @@ from almanac.functions import html as H
 from almanac.functions import text as T
 from almanac.functions.time import micros
 from almanac.operators.ranking import first_per_group, last_per_group
-from almanac.session import ship_package, work_dir
+from almanac.session import job_folder, ship_package
 from almanac.sources import files
 from almanac.sources.tables import read_table
 
 PLAN_COLUMNS = ["dest", "name", "action"]
 
 
-def _tag(root: str) -> str:
-    return hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-
-
 # Listings --------------------------------------------------------------------
 
 def listing_names(pages: DataFrame) -> DataFrame:
@@ -93,19 +87,32 @@ def sync_summary(plan: DataFrame) -> DataFrame:
 
 # Remote fetches -----------------------------------------------------------------
 
-def latest_fetch(remote: DataFrame, only_ok: bool = False,
-                 with_content: bool = False) -> DataFrame:
+def latest_fetch(remote: DataFrame, only_ok: bool = False) -> DataFrame:
     """Per url the latest fetch: greatest fetched_at; ties go to the smaller
-    status, then the smaller etag.  Returns url, http_status, fetched_at,
-    n_bytes (content length when the status is 200) and optionally content."""
+    status, then the smaller etag.  Returns url, http_status, fetched_at, etag
+    and n_bytes (content length when the status is 200).  The bytes
+    themselves stay behind; `attach_content` fetches them for the few rows
+    that are written."""
     src = remote.filter(F.col("http_status") == 200) if only_ok else remote
     src = src.withColumn("n_bytes", F.when(F.col("http_status") == 200,
                                            F.length("content").cast("bigint")))
-    carry = ["http_status", "fetched_at", "n_bytes"] + (["content"] if with_content else [])
+    carry = ["http_status", "fetched_at", "etag", "n_bytes"]
     order = [-micros("fetched_at"), F.col("http_status"), F.col("etag")]
     return first_per_group(src, ["url"], order, carry)
 
 
+def attach_content(rows: DataFrame, remote: DataFrame) -> DataFrame:
+    """Add `content` to rows naming a fetch by (url, fetched_at, etag); only
+    the matching remote rows are read back, so the bytes of files that are
+    not written never enter a shuffle."""
+    r = remote.filter(F.col("http_status") == 200).select(
+        F.col("url").alias("_u"), F.col("fetched_at").alias("_f"), F.col("etag").alias("_e"),
+        "content")
+    cond = ((rows["url"] == r["_u"]) & (rows["fetched_at"] == r["_f"])
+            & rows["etag"].eqNullSafe(r["_e"]))
+    return rows.join(r, cond, "left").drop("_u", "_f", "_e")
+
+
 def latest_fetch_before(remote: DataFrame, events: DataFrame) -> DataFrame:
     """As-of lookup: for each event row (url, at, ...) the status of the latest
     fetch of `url` at or before `at` (ties: smaller status), null if none.
@@ -157,12 +164,13 @@ def missing_downloads(pages: DataFrame, landed: DataFrame, remote: DataFrame) ->
     latest = latest_pages(pages, "dest", only_ok=True)
     adds = (plan_for(latest, landed).filter(F.col("action") == "add")
             .select("dest", "name", F.concat("base_url", "name").alias("url")))
-    fetch = latest_fetch(remote, with_content=True)
+    fetch = latest_fetch(remote)
     j = adds.join(fetch, "url", "left")
     ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
     return j.select("dest", "name", "url", "http_status", ok.alias("ok"),
                     F.when(ok, F.col("n_bytes")).alias("n_bytes"),
-                    F.when(ok, F.col("content")).alias("content"))
+                    F.when(ok, F.col("fetched_at")).alias("fetched_at"),
+                    F.when(ok, F.col("etag")).alias("etag"))
 
 
 def stale_files(pages: DataFrame, landed: DataFrame) -> DataFrame:
@@ -199,13 +207,14 @@ def listing_fetch_status(pages: DataFrame) -> DataFrame:
 
 def mirror_plan(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataFrame:
     """Every row of one sync run before any effect: dest, name, action, status,
-    error, plus url, n_bytes and content for the files to write and size_bytes
-    of landed files.  A folder whose latest page failed gives one error row."""
+    error, plus url, n_bytes and the chosen fetch (fetched_at, etag) for files
+    to write, and size_bytes of landed files.  A folder whose latest page
+    failed gives one error row."""
     latest = latest_pages(pages, "base_url", only_ok=False)
     ok_latest = latest.filter(F.col("http_status") == 200)
     plan = plan_for(ok_latest, landed).withColumn("url", F.concat("base_url", "name"))
-    fetch = latest_fetch(remote, with_content=True).select(
-        "url", F.col("http_status").alias("fetch_status"), "n_bytes", "content")
+    fetch = latest_fetch(remote).select(
+        "url", F.col("http_status").alias("fetch_status"), "n_bytes", "fetched_at", "etag")
     sizes = landed.select("dest", "name", "size_bytes")
     j = plan.join(fetch, "url", "left").join(sizes, ["dest", "name"], "left")
     a = F.col("action")
@@ -219,13 +228,15 @@ def mirror_plan(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataF
                    F.col("fetch_status").cast("string"))
     rows = j.select("dest", "name", "action", status.alias("status"), error.alias("error"),
                     "url", F.when((a == "add") & fetched_ok, F.col("n_bytes")).alias("n_bytes"),
-                    F.when((a == "add") & fetched_ok, F.col("content")).alias("content"),
+                    F.when((a == "add") & fetched_ok, F.col("fetched_at")).alias("fetched_at"),
+                    F.when((a == "add") & fetched_ok, F.col("etag")).alias("etag"),
                     "size_bytes")
     failed = latest.filter(F.col("http_status") != 200).select(
         "dest", F.lit(None).cast("string").alias("name"), F.lit("error").alias("action"),
         F.lit("failed").alias("status"), F.col("http_status").cast("string").alias("error"),
         F.lit(None).cast("string").alias("url"), F.lit(None).cast("bigint").alias("n_bytes"),
-        F.lit(None).cast("binary").alias("content"), F.lit(None).cast("bigint").alias("size_bytes"))
+        F.lit(None).cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(None).cast("string").alias("etag"), F.lit(None).cast("bigint").alias("size_bytes"))
     return rows.unionByName(failed)
 
 
@@ -293,7 +304,10 @@ def sync_mirror(spark: SparkSession, pages: DataFrame, landed: DataFrame, remote
     if not _exists(spark, f"{plan_path}/_SUCCESS"):
         mirror_plan(pages, landed, remote).write.mode("overwrite").parquet(plan_path)
     plan = spark.read.parquet(plan_path)
-    apply_plan(plan, landing_root).write.mode("overwrite").parquet(f"{run_dir}/effects")
+    todo = plan.filter(((F.col("action") == "add") & (F.col("status") == "ok"))
+                       | ((F.col("action") == "delete") & (F.col("status") == "deleted")))
+    apply_plan(attach_content(todo, remote), landing_root) \
+        .write.mode("overwrite").parquet(f"{run_dir}/effects")
     status = plan.select("dest", "name", "action", "status", "error")
     status.write.mode("overwrite").parquet(f"{run_dir}/status")
     return spark.read.parquet(f"{run_dir}/status")
@@ -420,12 +434,12 @@ def sync_plan_with_updates_job(spark: SparkSession, root: str) -> DataFrame:
 def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Fetch the missing files and write them under the landing root; returns
     each add row's outcome (stored, then read back)."""
-    run_dir = work_dir(spark, "downloads", _tag(root))
-    landing = work_dir(spark, "landing", _tag(root))
+    run_dir = job_folder(spark, "downloads", root)
+    landing = job_folder(spark, "landing", root)
     todo = missing_downloads(*_tables(spark, root))
     todo.write.mode("overwrite").parquet(f"{run_dir}/plan")
     plan = spark.read.parquet(f"{run_dir}/plan")
-    effects = plan.filter("ok").select(
+    effects = attach_content(plan.filter("ok"), read_table(spark, root, "remote_files")).select(
         "dest", "name", F.lit("add").alias("action"), F.lit("ok").alias("status"), "content")
     apply_plan(effects, landing).write.mode("overwrite").parquet(f"{run_dir}/effects")
     return plan.select("dest", "name", "url", "http_status", "ok", "n_bytes")
@@ -433,8 +447,8 @@ def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 def purge_stale_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Delete stale files under the landing root; returns each delete row's status."""
-    run_dir = work_dir(spark, "purge", _tag(root))
-    landing = work_dir(spark, "landing", _tag(root))
+    run_dir = job_folder(spark, "purge", root)
+    landing = job_folder(spark, "landing", root)
     pages, landed, _ = _tables(spark, root)
     stale_files(pages, landed).write.mode("overwrite").parquet(f"{run_dir}/plan")
     plan = spark.read.parquet(f"{run_dir}/plan")
@@ -459,8 +473,8 @@ def remote_fetch_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_mirror_job(spark: SparkSession, root: str) -> DataFrame:
     pages, landed, remote = _tables(spark, root)
-    run_dir = work_dir(spark, "sync", _tag(root))
-    landing = work_dir(spark, "landing", _tag(root))
+    run_dir = job_folder(spark, "sync", root)
+    landing = job_folder(spark, "landing", root)
     return sync_mirror(spark, pages, landed, remote, run_dir, landing)
 
 
@@ -638,3 +652,21 @@ UNION ALL
 SELECT l.dest, l.name, l.size_bytes FROM landed_files l
 WHERE l.dest IN (SELECT dest FROM m WHERE action = 'error')
 """
+
+MIRRORED_SERIES_SQL = r"""
+WITH latest AS (
+  SELECT url, content FROM (
+    SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, etag ASC NULLS FIRST) AS rn
+    FROM remote_files WHERE http_status = 200) WHERE rn = 1),
+arrs AS (SELECT url, string_split(decode(content), chr(10)) AS arr FROM latest),
+lines AS (SELECT url, unnest(arr) AS line, generate_subscripts(arr, 1) AS pos FROM arrs),
+data AS (SELECT url, string_split(regexp_replace(line, '\r$', ''), chr(9)) AS f FROM lines
+         WHERE pos > 1 AND regexp_replace(line, '\r$', '') <> '')
+SELECT url, CASE WHEN f[1] <> '' THEN trim(f[1], ' ') END AS series_id,
+       CASE WHEN f[2] <> '' THEN trim(f[2], ' ') END AS "year",
+       CASE WHEN f[3] <> '' THEN trim(f[3], ' ') END AS period,
+       CASE WHEN regexp_full_match(trim(f[4], ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')
+            THEN CAST(trim(f[4], ' ') AS DOUBLE) END AS "value",
+       CASE WHEN f[5] <> '' THEN trim(f[5], ' ') END AS footnote_codes
+FROM data WHERE len(f) = 5
+"""

@@ -8,13 +8,11 @@ the previous ones.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.plans import api, mirror, series, store
-from almanac.session import work_dir
+from almanac.session import job_folder
 from almanac.sources.tables import read_table
 
 
@@ -61,5 +59,4 @@ def refresh_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFram
 
 
 def refresh_and_report_job(spark: SparkSession, root: str) -> DataFrame:
-    tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-    return refresh_and_report(spark, root, work_dir(spark, "refresh", tag))
+    return refresh_and_report(spark, root, job_folder(spark, "refresh", root))

@@ -58,6 +58,44 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
 
 
 _SHIPPED_KEY = "almanac.pyfile"
+_DIGEST: list[str] = []
+
+
+def _sources() -> list[str]:
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    found = []
+    for folder, _, names in os.walk(pkg_dir):
+        for name in sorted(names):
+            if name.endswith((".py", ".sql")):
+                found.append(os.path.join(folder, name))
+    return sorted(found)
+
+
+def build_digest() -> str:
+    """Digest of this package's sources, naming the build that wrote a state folder."""
+    if not _DIGEST:
+        import hashlib
+
+        pkg_dir = os.path.dirname(os.path.abspath(__file__))
+        h = hashlib.sha256()
+        for path in _sources():
+            with open(path, "rb") as fh:
+                h.update(os.path.relpath(path, pkg_dir).encode() + b"\0" + fh.read())
+        _DIGEST.append(h.hexdigest())
+    return _DIGEST[0]
+
+
+def job_folder(spark: SparkSession, kind: str, root: str, *parts: str) -> str:
+    """State and output folder of a job run over the tables under `root`.
+
+    The folder is named for the input root and the library build, so re-runs
+    of the same build resume their own state (checkpoints, progress, plans)
+    while a new build never picks up state written by another.
+    """
+    import hashlib
+
+    tag = hashlib.sha256(f"{root.rstrip('/')}|{build_digest()}".encode()).hexdigest()[:16]
+    return work_dir(spark, kind, tag, *parts)
 
 
 def ship_package(spark: SparkSession) -> None:
@@ -69,20 +107,11 @@ def ship_package(spark: SparkSession) -> None:
     """
     if spark.conf.get(_SHIPPED_KEY, None):
         return
-    import hashlib
     import zipfile
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    sources = []
-    for folder, _, names in os.walk(pkg_dir):
-        for name in sorted(names):
-            if name.endswith((".py", ".sql")):
-                sources.append(os.path.join(folder, name))
-    digest = hashlib.sha256()
-    for path in sorted(sources):
-        with open(path, "rb") as fh:
-            digest.update(path.encode() + fh.read())
-    target = os.path.join(work_dir(spark, "pyfiles"), f"almanac-{digest.hexdigest()[:16]}.zip")
+    sources = _sources()
+    target = os.path.join(work_dir(spark, "pyfiles"), f"almanac-{build_digest()[:16]}.zip")
     if not os.path.exists(target):
         tmp = target + f".{os.getpid()}.tmp"
         with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:

@@ -15,8 +15,6 @@ available data is processed (`availableNow`), and return the result table.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +25,7 @@ from almanac.operators.ranking import first_per_group
 from almanac.plans import api as A
 from almanac.plans import mirror, sentiment
 from almanac.plans.cleaning import clean_observations
-from almanac.session import work_dir
+from almanac.session import job_folder
 from almanac.sources import snapshots as S
 from almanac.sources.tables import read_table
 
@@ -48,8 +46,7 @@ def read_stream(spark: SparkSession, root: str, name: str,
 
 
 def _folder(spark: SparkSession, root: str, job: str) -> str:
-    tag = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:12]
-    return work_dir(spark, "streams", tag, job)
+    return job_folder(spark, "streams", root, job)
 
 
 def run_to_end(query) -> None:
@@ -59,6 +56,12 @@ def run_to_end(query) -> None:
         raise query.exception()
 
 
+def year_folder():
+    """Folder of a keyed row: its year when four digits, else one shared folder.
+    A micro-batch of recent lines rewrites only the years it touches."""
+    return F.when(F.col("year").rlike(T.YEAR_PATTERN), F.col("year")).otherwise(F.lit("other"))
+
+
 def upsert_writer(spark: SparkSession, table: str, keys, order, carry, partition_col: str):
     """foreachBatch function that merges each micro-batch into `table`."""
     staging = f"{table}_staging"
@@ -76,7 +79,7 @@ def stream_latest_observations(spark: SparkSession, lines: DataFrame, folder: st
     late line never replaces a later-loaded one because the merge keeps the
     greatest (loaded_at, load_id, line_no)."""
     clean = (clean_observations(lines).filter(F.col("period").isNotNull())
-             .withColumn("part", F.pmod(F.xxhash64("series_id", "year", "period"), F.lit(16))))
+             .withColumn("part", year_folder()))
     table = f"{folder}/current"
     writer = upsert_writer(spark, table, ["series_id", "year", "period"],
                            ["loaded_at", "load_id", "line_no"],
@@ -102,7 +105,7 @@ def stream_best_period(spark: SparkSession, lines: DataFrame, folder: str) -> Da
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-                .withColumn("part", F.pmod(F.xxhash64("series_id"), F.lit(16))))
+                .withColumn("part", year_folder()))
         M.merge_batch(spark, table, f"{table}_staging", rows, ["series_id", "year"],
                       ["batch_id"], ["total_exact", "n_rows", "part"], "part")
 
@@ -234,7 +237,7 @@ def stream_api_snapshots(spark: SparkSession, responses: DataFrame, folder: str)
               .select("endpoint", "b.requested_at", "b.response_id",
                       A.J.flatten_lines("b.body").alias("snapshot")))
     table = f"{folder}/snapshots"
-    files_dir = work_dir(spark, "streams", folder.rsplit("/", 2)[-2], "snapshot_files")
+    files_dir = f"{folder}/files"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("part", F.lit(0))
@@ -291,3 +294,19 @@ def stream_score_statements_job(spark: SparkSession, root: str) -> DataFrame:
 def stream_api_snapshots_job(spark: SparkSession, root: str) -> DataFrame:
     return stream_api_snapshots(spark, read_stream(spark, root, "api_responses"),
                                 _folder(spark, root, "api_snapshots"))
+
+
+# DuckDB statements of the final stream results, used to cross-check them ---------
+
+FILE_COUNTS_SQL = r"""
+SELECT file_name, count(*) AS n_rows, count(*) FILTER (WHERE period IS NULL) AS n_short,
+       count(*) FILTER (WHERE trim("value", ' ') <> '' AND NOT regexp_full_match(
+           trim("value", ' '), '[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?')) AS n_unparseable
+FROM observations GROUP BY file_name
+"""
+
+RELEASE_COUNTS_SQL = """
+SELECT date_trunc('day', published_at) AS window_start, file_name, count(*) AS n_rows,
+       count(DISTINCT trim(series_id, ' ')) AS n_series
+FROM observations WHERE published_at IS NOT NULL GROUP BY 1, 2
+"""
