@@ -670,3 +670,72 @@ SELECT url, CASE WHEN f[1] <> '' THEN trim(f[1], ' ') END AS series_id,
        CASE WHEN f[5] <> '' THEN trim(f[5], ' ') END AS footnote_codes
 FROM data WHERE len(f) = 5
 """
+
+
+# Mirroring from a live source ------------------------------------------------------
+
+def mirror_from_source(spark: SparkSession, listings: DataFrame, landing_root: str,
+                       run_dir: str, headers: dict | None = None,
+                       allow_empty: bool = False, max_per_host: int = 4) -> DataFrame:
+    """Make each landing folder hold exactly the files its listing offers.
+
+    `listings` has (base_url, dest) and optionally `listing_url` (default:
+    the base url).  Steps: fetch the listing pages; list the landing folders;
+    fix the plan in `run_dir`; download what is new (fused fetch and atomic
+    write); delete what is gone, unless the listing holds no names and
+    `allow_empty` is false.  Returns and stores one status row per
+    (dest, name); a folder whose listing failed gives one error row and is
+    left untouched.
+    """
+    from almanac.sources import fetch as FE
+
+    plan_path = f"{run_dir}/plan"
+    if not _exists(spark, f"{plan_path}/_SUCCESS"):
+        src = listings.withColumn(
+            "listing_url", F.coalesce(F.col("listing_url"), F.col("base_url"))
+            if "listing_url" in listings.columns else F.col("base_url"))
+        fetched = FE.fetch_urls(src.select(F.col("listing_url").alias("url")), "url",
+                                headers, max_per_host=max_per_host)
+        pages = (src.join(fetched, src["listing_url"] == fetched["url"])
+                 .select("base_url", "dest", "http_status", "error",
+                         F.decode("content", "UTF-8").alias("html")))
+        ok = pages.filter(F.col("html").isNotNull())
+        landed = FE.list_landed(ok.select("dest"), landing_root)
+        plan = plan_for(ok, landed).withColumn("url", F.concat("base_url", "name"))
+        refused = (F.col("n_listed") == 0) & F.lit(not allow_empty)
+        rows = plan.select(
+            "dest", "name", "action", "url",
+            F.when(F.col("action") == "keep", "unchanged")
+            .when(F.col("action") == "delete", F.when(refused, "refused").otherwise("pending"))
+            .otherwise("pending").alias("status"),
+            F.lit(None).cast("string").alias("error"))
+        failed = pages.filter(F.col("html").isNull()).select(
+            "dest", F.lit(None).cast("string").alias("name"), F.lit("error").alias("action"),
+            F.lit(None).cast("string").alias("url"), F.lit("failed").alias("status"),
+            F.coalesce(F.col("http_status").cast("string"), F.col("error")).alias("error"))
+        rows.unionByName(failed).write.mode("overwrite").parquet(plan_path)
+    plan = spark.read.parquet(plan_path)
+    adds = plan.filter(F.col("action") == "add")
+    FE.download_to(adds, landing_root, headers, max_per_host=max_per_host) \
+        .write.mode("overwrite").parquet(f"{run_dir}/downloads")
+    deletes = plan.filter((F.col("action") == "delete") & (F.col("status") == "pending")) \
+        .select("dest", "name", "action", F.lit("deleted").alias("status"),
+                F.lit(None).cast("binary").alias("content"))
+    apply_plan(deletes, landing_root).write.mode("overwrite").parquet(f"{run_dir}/deletes")
+    downloads = spark.read.parquet(f"{run_dir}/downloads")
+    gone = spark.read.parquet(f"{run_dir}/deletes")
+    status = (plan.join(downloads.select("dest", "name", F.col("effect").alias("_dl"),
+                                         F.col("error").alias("_dl_error")),
+                        ["dest", "name"], "left")
+              .join(gone.select("dest", "name", F.col("effect").alias("_rm")), ["dest", "name"],
+                    "left")
+              .select("dest", "name", "action",
+                      F.when(F.col("action") == "add",
+                             F.when(F.col("_dl").isin("written", "unchanged"), "ok")
+                             .otherwise("failed"))
+                      .when((F.col("action") == "delete") & (F.col("status") == "pending"),
+                            F.coalesce(F.col("_rm"), F.lit("failed")))
+                      .otherwise(F.col("status")).alias("status"),
+                      F.coalesce(F.col("error"), F.col("_dl_error")).alias("error")))
+    status.write.mode("overwrite").parquet(f"{run_dir}/status")
+    return spark.read.parquet(f"{run_dir}/status")

@@ -80,3 +80,22 @@ def test_latest_population_and_revisions(spark):
     assert latest == [("A", 2014, 101, 2)]
     rev = [tuple(r) for r in api.population_revisions(df).collect()]
     assert rev == [("A", 2014, 3, 99, 101, 2)]
+
+
+def test_snapshot_from_live_source(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "api.json")
+    endpoints = spark.createDataFrame([("population", "file://" + src)], "endpoint string, url string")
+    folder = os.path.join(tmp_dir, "snaps")
+    with open(src, "w") as fh:
+        fh.write('{"data": [\n {"Year": 2014, "Population": 7}]}')
+    first = api.snapshot_from_source(spark, endpoints, folder).collect()
+    assert [r.snapshot for r in first] == ['{"data": [  {"Year": 2014, "Population": 7}]}']
+    with open(src, "w") as fh:
+        fh.write('{"data": [')  # truncated on purpose
+    kept = api.snapshot_from_source(spark, endpoints, folder).collect()
+    assert [r.snapshot for r in kept] == [first[0].snapshot]
+    with open(src, "w") as fh:
+        fh.write('{"data": []}')
+    assert [r.snapshot for r in api.snapshot_from_source(spark, endpoints, folder).collect()] == [
+        '{"data": []}']
+    assert [tuple(r) for r in api.read_current_snapshots(spark, folder).collect()] == []
