@@ -321,16 +321,18 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Replaying the history -------------------------------------------------------------
 
-def replay_history(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataFrame:
-    """Final folder contents after applying every good listing in time order.
+def apply_listings(state: DataFrame, pages: DataFrame, remote: DataFrame) -> DataFrame:
+    """Folder contents after applying good listing `pages` in time order to
+    `state` (dest, name, added_at).
 
     Names evolve independently, so the fold has a closed form.  Only pages
     that list at least one name can remove or add; call them steps 1..M of
     their folder.  A name's last removal is the last step that does not list
     it: M minus the length of the run of final steps that all list it.  The
-    name is present at the end if it was landed and never removed, or if a
-    step after its last removal lists it while its url's latest fetch at that
-    time succeeded; it was added at the first such step.
+    name is present at the end if it was present before and never removed
+    (keeping its added_at), or if a step after its last removal lists it
+    while its url's latest fetch at that time succeeded; it was added at the
+    first such step.
     """
     good = pages.filter(F.col("http_status") == 200)
     named = good.select("dest", "base_url", "page_id", "fetched_at",
@@ -355,18 +357,56 @@ def replay_history(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> Da
             .join(last_removal, ["dest", "name"])
             .filter(F.col("step") > F.col("removed_at_step"))
             .groupBy("dest", "name").agg(F.min("at").alias("added_at")))
-    # Landed names: removed if some step does not list them.
-    landed_names = landed.select("dest", "name").distinct()
-    landed_state = (landed_names.join(n_steps, "dest", "left")
-                    .join(last_removal, ["dest", "name"], "left")
-                    .withColumn("removed", F.coalesce(F.col("removed_at_step"), F.col("m"),
-                                                      F.lit(0)) > 0))
-    kept = landed_state.filter(~F.col("removed")).select(
-        "dest", "name", F.lit(None).cast("timestamp_ntz").alias("added_at"))
+    # Names present before: removed if some step does not list them.
+    before = (state.select("dest", "name", "added_at")
+              .join(n_steps, "dest", "left")
+              .join(last_removal, ["dest", "name"], "left")
+              .withColumn("removed", F.coalesce(F.col("removed_at_step"), F.col("m"),
+                                                F.lit(0)) > 0))
+    kept = before.filter(~F.col("removed")).select("dest", "name", "added_at")
     re_added = adds.join(kept.select("dest", "name"), ["dest", "name"], "left_anti")
     return kept.unionByName(re_added.select("dest", "name", "added_at"))
 
 
+def initial_state(landed: DataFrame) -> DataFrame:
+    """Landed names as a starting state: present, never added by a listing."""
+    return landed.select("dest", "name").distinct().withColumn(
+        "added_at", F.lit(None).cast("timestamp_ntz"))
+
+
+def replay_history(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataFrame:
+    """Final folder contents after applying every good listing in time order."""
+    return apply_listings(initial_state(landed), pages, remote)
+
+
+def replay_in_rounds(spark: SparkSession, pages: DataFrame, landed: DataFrame,
+                     remote: DataFrame, state_dir: str, pages_per_round: int = 16) -> DataFrame:
+    """The same replay, applied in rounds of `pages_per_round` good pages per
+    folder, with each folder's state written after every round.
+
+    The page-to-round plan is written first; a round whose state folder is
+    complete is skipped, so a stopped run resumes after the last applied
+    round, and the result equals a single pass.
+    """
+    plan_path = f"{state_dir}/_rounds"
+    if not _exists(spark, f"{plan_path}/_SUCCESS"):
+        w = Window.partitionBy("dest").orderBy("fetched_at", "page_id")
+        (pages.filter(F.col("http_status") == 200)
+         .withColumn("round", F.floor((F.row_number().over(w) - 1) / pages_per_round)
+                     .cast("int"))
+         .write.mode("overwrite").parquet(plan_path))
+    plan = spark.read.parquet(plan_path)
+    last = plan.agg(F.max("round")).first()[0]
+    state = initial_state(landed)
+    for r in range(0 if last is None else last + 1):
+        out = f"{state_dir}/round={r}"
+        if not _exists(spark, f"{out}/_SUCCESS"):
+            apply_listings(state, plan.filter(F.col("round") == r), remote) \
+                .write.mode("overwrite").parquet(out)
+        state = spark.read.parquet(out)
+    return state
+
+
 # Parsing the served series files -------------------------------------------------
 
 def mirrored_lines(remote: DataFrame) -> DataFrame:
@@ -484,11 +524,17 @@ def mirror_state_after_sync_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def replay_sync_history_job(spark: SparkSession, root: str) -> DataFrame:
-    return replay_history(*_tables(spark, root))
+    pages, landed, remote = _tables(spark, root)
+    return replay_in_rounds(spark, pages, landed, remote, job_folder(spark, "replay", root))
 
 
 def load_mirrored_series_job(spark: SparkSession, root: str) -> DataFrame:
-    return load_mirrored_series(read_table(spark, root, "remote_files"))
+    """Parsed rows of the served files; malformed-line counts per url are
+    stored beside them as a load report."""
+    remote = read_table(spark, root, "remote_files")
+    mirrored_malformed_counts(remote).write.mode("overwrite") \
+        .parquet(job_folder(spark, "mirrored_series", root, "malformed"))
+    return load_mirrored_series(remote)
 
 
 # DuckDB statements of the inventory reports, used to cross-check the jobs --------

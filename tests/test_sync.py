@@ -126,3 +126,60 @@ def test_replay_matches_fold_on_random_histories(spark):
         p, l_, r = frames(spark, pages, landed, remote)
         got = {tuple(x) for x in mirror.replay_history(p, l_, r).collect()}
         assert got == replay_by_folding(pages, landed, remote), trial
+
+
+def test_replay_in_rounds_equals_single_pass(spark, tmp_dir):
+    rng = random.Random(11)
+    pool = [f"f{i}.txt" for i in range(5)]
+    pages = [page(i, rng.sample(pool, rng.randint(0, 3)), rng.randint(0, 40),
+                  rng.choice([200, 200, 503])) for i in range(1, 20)]
+    landed = [landed_row(n) for n in rng.sample(pool, 2)]
+    remote = [fetch(rng.choice(pool), rng.randint(0, 40), rng.choice([200, 404])) for _ in range(12)]
+    p, l_, r = frames(spark, pages, landed, remote)
+    want = {tuple(x) for x in mirror.replay_history(p, l_, r).collect()}
+    state_dir = os.path.join(tmp_dir, "state")
+    got = {tuple(x) for x in mirror.replay_in_rounds(spark, p, l_, r, state_dir, 3).collect()}
+    assert got == want == replay_by_folding(pages, landed, remote)
+    # A stop after some rounds: drop the last round's marker and resume.
+    rounds = sorted(d for d in os.listdir(state_dir) if d.startswith("round="))
+    os.remove(os.path.join(state_dir, rounds[-1], "_SUCCESS"))
+    again = {tuple(x) for x in mirror.replay_in_rounds(spark, p, l_, r, state_dir, 3).collect()}
+    assert again == want
+
+
+def fold_tables(spark, root):
+    """The fold over the real tables, with names from the library's extractor."""
+    pages = spark.read.parquet(f"{root}/listing_pages.parquet").collect()
+    names = {}
+    for r in mirror.listing_names(spark.read.parquet(f"{root}/listing_pages.parquet")).collect():
+        names.setdefault(r.page_id, set()).add(r.name)
+    remote = [(r.url, r.fetched_at, r.http_status)
+              for r in spark.read.parquet(f"{root}/remote_files.parquet").collect()]
+    by_url = {}
+    for f in remote:
+        by_url.setdefault(f[0], []).append(f)
+    state = {}
+    for r in spark.read.parquet(f"{root}/landed_files.parquet").collect():
+        state.setdefault(r.dest, {})[r.name] = None
+    for pg in sorted(pages, key=lambda p: (p.fetched_at, p.page_id)):
+        if pg.http_status != 200:
+            continue
+        listed = names.get(pg.page_id, set())
+        present = state.setdefault(pg.dest, {})
+        if listed:
+            for n in [n for n in present if n not in listed]:
+                del present[n]
+        for n in listed:
+            if n in present:
+                continue
+            fs = [f for f in by_url.get(pg.base_url + n, []) if f[1] <= pg.fetched_at]
+            if fs and sorted(fs, key=lambda f: (f[1], -f[2]))[-1][2] == 200:
+                present[n] = pg.fetched_at
+    return {(d, n, a) for d, ns in state.items() for n, a in ns.items()}
+
+
+def test_replay_matches_fold_on_tables(spark, sf01):
+    from tests.conftest import data_dir
+    for root in (sf01, f"{data_dir()}/odd"):
+        got = {tuple(x) for x in mirror.replay_sync_history_job(spark, root).collect()}
+        assert got == fold_tables(spark, root)
