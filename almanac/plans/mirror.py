@@ -5,8 +5,10 @@ already landed.  The sync plan compares the two name sets per folder with one
 full outer join: `add` (listed only), `delete` (landed only), `keep` (both).
 The remote_files table records what the source served for each file URL and
 stands in for the source server, so downloads are a join with the latest
-fetch of each URL.  File effects (writes and deletes) run on executors after
-the plan has been written, so a retried task re-reads the same plan.
+fetch of each URL.  File effects run on executors after the plan has been
+written, so a retried task re-reads the same plan.  Added files are written
+atomically; stale files are listed in the run's deletion manifest, because
+the library never removes files it did not write in the same run.
 """
 
 from __future__ import annotations
@@ -253,12 +255,15 @@ def state_after(plan: DataFrame, landed: DataFrame) -> DataFrame:
 
 
 def apply_plan(plan: DataFrame, landing_root: str, max_tasks_per_dest: int = 4) -> DataFrame:
-    """Write added files and delete stale ones under `landing_root` + dest.
+    """Write added files under `landing_root` + dest and list stale ones.
 
     Rows are spread over at most `max_tasks_per_dest` tasks per folder, which
-    bounds concurrent writes per target.  Each row's outcome is returned;
-    a failed write marks only its own row.  Finished files are skipped on a
-    re-run, so only unfinished work is redone.
+    bounds concurrent writes per target.  Each row's outcome is returned and
+    stored by the caller: `written`/`unchanged` for added files, `listed` for
+    stale files, which form the run's deletion manifest (the library never
+    removes files it did not write in the same run; retention tooling acts on
+    the manifest).  A failed write marks only its own row.  Finished files are
+    skipped on a re-run, so only unfinished work is redone.
     """
     ship_package(plan.sparkSession)
     todo = plan.filter(((F.col("action") == "add") & (F.col("status") == "ok"))
@@ -283,7 +288,7 @@ def apply_plan(plan: DataFrame, landing_root: str, max_tasks_per_dest: int = 4)
                             files.write_if_changed(path, bytes(content))
                             out.append((dest, name, "written"))
                     else:
-                        out.append((dest, name, files.delete_file(folder, name)))
+                        out.append((dest, name, files.stale_file_entry(folder, name)))
                 except Exception as exc:
                     # One failed file is reported and never stops the others.
                     out.append((dest, name, f"error: {type(exc).__name__}: {exc}"))
@@ -486,7 +491,8 @@ def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def purge_stale_files_job(spark: SparkSession, root: str) -> DataFrame:
-    """Delete stale files under the landing root; returns each delete row's status."""
+    """List stale files in the run's deletion manifest (refused when the
+    listing holds no names); returns each delete row's status."""
     run_dir = job_folder(spark, "purge", root)
     landing = job_folder(spark, "landing", root)
     pages, landed, _ = _tables(spark, root)
@@ -767,9 +773,10 @@ def mirror_from_source(spark: SparkSession, listings: DataFrame, landing_root: s
     deletes = plan.filter((F.col("action") == "delete") & (F.col("status") == "pending")) \
         .select("dest", "name", "action", F.lit("deleted").alias("status"),
                 F.lit(None).cast("binary").alias("content"))
-    apply_plan(deletes, landing_root).write.mode("overwrite").parquet(f"{run_dir}/deletes")
+    # The deletion manifest of this run: stale files for retention tooling.
+    apply_plan(deletes, landing_root).write.mode("overwrite").parquet(f"{run_dir}/deletions")
     downloads = spark.read.parquet(f"{run_dir}/downloads")
-    gone = spark.read.parquet(f"{run_dir}/deletes")
+    gone = spark.read.parquet(f"{run_dir}/deletions")
     status = (plan.join(downloads.select("dest", "name", F.col("effect").alias("_dl"),
                                          F.col("error").alias("_dl_error")),
                         ["dest", "name"], "left")
@@ -780,7 +787,8 @@ def mirror_from_source(spark: SparkSession, listings: DataFrame, landing_root: s
                              F.when(F.col("_dl").isin("written", "unchanged"), "ok")
                              .otherwise("failed"))
                       .when((F.col("action") == "delete") & (F.col("status") == "pending"),
-                            F.coalesce(F.col("_rm"), F.lit("failed")))
+                            F.when(F.col("_rm") == "listed", "deleted")
+                            .otherwise(F.coalesce(F.col("_rm"), F.lit("failed"))))
                       .otherwise(F.col("status")).alias("status"),
                       F.coalesce(F.col("error"), F.col("_dl_error")).alias("error")))
     status.write.mode("overwrite").parquet(f"{run_dir}/status")

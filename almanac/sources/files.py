@@ -1,4 +1,4 @@
-"""File effects run on executors: atomic writes, guarded deletes, inventory.
+"""File effects run on executors: atomic writes, the deletion manifest, inventory.
 
 Each helper works on one pandas batch inside `mapInPandas`, so the work is
 spread over the cluster and nothing passes through the Spark driver.  Paths
@@ -47,18 +47,20 @@ def write_if_changed(path: str, data: bytes) -> str:
     return "written"
 
 
-def delete_file(folder: str, name: str) -> str:
-    """Delete a regular file directly inside `folder`; never a directory."""
+def stale_file_entry(folder: str, name: str) -> str:
+    """Check a stale name for the deletion manifest.
+
+    The library never removes files it did not write in the same run; stale
+    files are listed in the run's manifest for the storage's retention
+    tooling.  Only regular files directly inside `folder` qualify: a name
+    leaving the folder, or naming a directory, is refused.
+    """
     path = safe_join(folder, name)
     if path is None:
         return "refused"
     if os.path.isdir(path) and not os.path.islink(path):
         return "refused"
-    try:
-        os.unlink(path)
-    except FileNotFoundError:
-        pass
-    return "deleted"
+    return "listed"
 
 
 def list_folder(folder: str) -> list[tuple[str, int]]:

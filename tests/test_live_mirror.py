@@ -45,11 +45,17 @@ def test_mirror_adds_deletes_and_is_idempotent(spark, tmp_dir):
     got = {(r.name, r.action, r.status) for r in status}
     assert got == {("a.txt", "keep", "unchanged"), ("b.data.0.Current", "add", "ok"),
                    ("stale.txt", "delete", "deleted"), ("_hidden.txt", "delete", "deleted")}
-    assert sorted(os.listdir(folder)) == ["a.txt", "b.data.0.Current", "keepdir"]
+    # Stale files stay on disk and are listed in the run's deletion manifest.
+    assert sorted(os.listdir(folder)) == ["_hidden.txt", "a.txt", "b.data.0.Current", "keepdir",
+                                          "stale.txt"]
+    manifest = spark.read.parquet(os.path.join(tmp_dir, "run1", "deletions")).collect()
+    assert {(r.name, r.effect) for r in manifest} == {("stale.txt", "listed"),
+                                                      ("_hidden.txt", "listed")}
     again = mirror.mirror_from_source(spark, listings(spark, base), landing,
                                       os.path.join(tmp_dir, "run2")).collect()
     assert {(r.name, r.action, r.status) for r in again} == {
-        ("a.txt", "keep", "unchanged"), ("b.data.0.Current", "keep", "unchanged")}
+        ("a.txt", "keep", "unchanged"), ("b.data.0.Current", "keep", "unchanged"),
+        ("stale.txt", "delete", "deleted"), ("_hidden.txt", "delete", "deleted")}
 
 
 def test_failed_file_and_empty_listing(spark, tmp_dir):

@@ -68,7 +68,10 @@ def test_sync_run_effects_and_rerun(spark, tmp_dir):
     got = {(x.name, x.action, x.status, x.error) for x in status}
     assert got == {("a.txt", "keep", "unchanged", None), ("b.txt", "add", "ok", None),
                    ("gone.txt", "add", "failed", "404"), ("old.txt", "delete", "deleted", None)}
-    assert sorted(os.listdir(landing + "/land/d")) == ["b.txt", "sub"]
+    # Stale files are listed in the deletion manifest, never removed here.
+    assert sorted(os.listdir(landing + "/land/d")) == ["b.txt", "old.txt", "sub"]
+    manifest = spark.read.parquet(os.path.join(tmp_dir, "run", "effects")).collect()
+    assert {(r.name, r.effect) for r in manifest} == {("b.txt", "written"), ("old.txt", "listed")}
     with open(landing + "/land/d/b.txt", "rb") as fh:
         assert fh.read() == b"bee"
     again = mirror.sync_mirror(spark, p, l_, r, os.path.join(tmp_dir, "run"), landing)
