@@ -12,12 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# Patterns are anchored with \A and \z: unlike `$`, `\z` does not match
+# before a final line break, so "12\n" is not a number.
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A year as the reports compare it: exactly four decimal digits.
-YEAR_PATTERN = r"^[0-9]{4}$"
+YEAR_PATTERN = r"\A[0-9]{4}\z"
 # Whole numbers written with decimal digits only.
-DIGITS_PATTERN = r"^[0-9]+$"
+DIGITS_PATTERN = r"\A[0-9]+\z"
 # Type used for exact sums of values: 16 integer and 12 fractional digits.
 EXACT = DecimalType(28, 12)
 
@@ -76,7 +78,7 @@ def is_unparseable(c) -> Column:
 
 def is_blank(c) -> Column:
     """Empty or only space, tab, CR and LF; null input gives null."""
-    return _col(c).rlike(f"^{WORD_SPACE}*$")
+    return _col(c).rlike(f"\\A{WORD_SPACE}*\\z")
 
 
 def word_count(c) -> Column:

@@ -63,10 +63,13 @@ def test_exact_decimal_sum_has_no_float_drift(spark):
 
 
 def test_value_parsing(spark):
+    # "\u00a01" has a non-breaking space, which trimming keeps; "12\n" ends in a
+    # line break.  Neither is a number.
     rows = [("S", "2001", "Q01", v) for v in
-            ["  1.5", "-", "", "   ", None, "1e3", "+2", "abc", "1.", "-0.25", " 1"]]
+            ["  1.5", "-", "", "   ", None, "1e3", "+2", "abc", "1.", "-0.25", "\u00a01", " 1",
+             "12\n"]]
     vals = [r.value for r in clean_observations(obs(spark, rows)).orderBy("line_no").collect()]
-    assert vals == [1.5, None, None, None, None, 1000.0, 2.0, None, None, -0.25, None]
+    assert vals == [1.5, None, None, None, None, 1000.0, 2.0, None, None, -0.25, None, 1.0, None]
 
 
 def test_trim_removes_only_spaces(spark):
