@@ -41,11 +41,6 @@ def empty_to_null(c) -> Column:
     return F.when(c != "", c)
 
 
-def is_number_text(c) -> Column:
-    """True when the (already trimmed) text is a decimal number."""
-    return _col(c).rlike(DECIMAL_PATTERN)
-
-
 def exact_value(c) -> Column:
     """Trimmed text read as an exact decimal, null unless it is a number."""
     t = strip_spaces(c)

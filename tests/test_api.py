@@ -19,6 +19,7 @@ def responses(spark, rows):
          for i, (ep, d, st, body) in enumerate(rows)], SCHEMA)
 
 
+# Bodies below are made up; several are broken JSON on purpose.
 def test_strict_json_validation(spark):
     bodies = ['{"a":1} x', ' {"a":1} ', '{"a":1}, "b": 2', '1], [2', '{"data":[]}', '"x"',
               "", "   ", "<html>", '{"data": [1, 2', None, "null", "[1]\n"]

@@ -6,6 +6,7 @@ import pytest
 
 from almanac.sources.delimited import load_series_files
 
+# Made-up series file; the SHORT and LONG lines are corrupted on purpose.
 HEADER = "series_id   \tyear\tperiod\t   value\tnote\n"
 LINES = [
     "PRS30006032 \t2012\tQ01\t   1.5\t\n",

@@ -3,6 +3,7 @@
 from almanac.functions import html as H
 from almanac.plans import mirror
 
+# Made-up anchors covering each quoting style and the navigation links.
 CASES = [
     ('<a href="/pub/x/a.txt">', ["a.txt"]),
     ('<a href="a.txt?v=2">', ["a.txt"]),

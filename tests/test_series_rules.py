@@ -16,6 +16,7 @@ def obs(spark, rows):
     return spark.createDataFrame(full, OBS_SCHEMA)
 
 
+# Made-up series lines; BADNUM carries a value that is not a number on purpose.
 FIXTURE = [
     ("PRS30006032 ", "2012", "Q01", "   1.5"),
     ("PRS30006032 ", "2013", "Q01", "   0.5"),

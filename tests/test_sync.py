@@ -12,6 +12,7 @@ REMOTE = "url string, fetched_at timestamp_ntz, http_status int, etag string, co
 T0 = dt.datetime(2020, 1, 1)
 
 
+# Listing pages, landed files and fetches below are made up for the tests.
 def page(i, names, day, status=200, base="https://h.example/d/", dest="/land/d"):
     html = "".join(f'<a href="{n}">{n}</a>' for n in names)
     return (i, base, dest, T0 + dt.timedelta(days=day), status, html)
