@@ -56,7 +56,8 @@ def heavy_series(obs: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
 def sample_rows_per_series(obs: DataFrame, k: int = SAMPLE_SIZE,
                            seed: int = SAMPLE_SEED) -> DataFrame:
     """min(k, m) distinct lines per series, chosen uniformly; repeatable by seed."""
-    lines = obs.dropDuplicates(["load_id", "line_no"])
+    # Copies of a loaded line are identical in every column.
+    lines = obs.select("load_id", "line_no", "series_id", "year", "period", "value").distinct()
     key = F.xxhash64(F.lit(seed), F.col("load_id"), F.col("line_no"))
     w = Window.partitionBy(T.strip_spaces("series_id")).orderBy(key, "load_id", "line_no")
     ranked = lines.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= k)
