@@ -100,3 +100,23 @@ def test_snapshot_from_live_source(spark, tmp_dir):
     assert [r.snapshot for r in api.snapshot_from_source(spark, endpoints, folder).collect()] == [
         '{"data": []}']
     assert [tuple(r) for r in api.read_current_snapshots(spark, folder).collect()] == []
+
+
+def test_envelope_files(spark, tmp_dir):
+    from almanac.sources.envelope import load_envelope_files, read_envelope_files
+
+    folder = os.path.join(tmp_dir, "env")
+    os.makedirs(folder)
+    # Made-up envelope files: one line, indented, empty data, broken.
+    docs = {"a.json": '{"meta": {"rows": 2}, "data": [{"Year": 2012, "Population": 90.0}, '
+                      '{"Year": "2013", "Population": 100}]}',
+            "b.json": '{\n  "data": [\n    {"Year": 2014, "Population": 110, "Nation": "N"}\n  ]\n}\n',
+            "c.json": '{"data": []}', "d.json": '{"data": [{"Year": 2015'}
+    for name, text in docs.items():
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write(text)
+    valid = {os.path.basename(r.file_path): r.is_json for r in read_envelope_files(spark, folder).collect()}
+    assert valid == {"a.json": True, "b.json": True, "c.json": True, "d.json": False}
+    got = sorted((os.path.basename(r.file_path), r.year, r.population, r.nation)
+                 for r in load_envelope_files(spark, folder).collect())
+    assert got == [("a.json", 2012, 90, None), ("a.json", 2013, 100, None), ("b.json", 2014, 110, "N")]
