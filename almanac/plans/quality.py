@@ -114,6 +114,24 @@ def conflicting_observations(obs: DataFrame) -> DataFrame:
     return agg.filter(F.col("n_values") >= 2)
 
 
+# Lines loaded more than this many days after their release count as late.
+LATE_AFTER_DAYS = 365
+
+
+def release_lag_by_file(obs: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
+    """Per file: how long after release its lines were loaded (hours), and how
+    many arrived more than `late_after_days` days late.  Lines without a
+    release time are counted apart."""
+    lag_hours = F.timestamp_diff("MICROSECOND", F.col("published_at"), F.col("loaded_at")) / 3.6e9
+    late = lag_hours > late_after_days * 24
+    return (obs.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("n_rows"),
+                 F.count_if(F.col("published_at").isNull()).alias("n_unreleased"),
+                 F.avg(lag_hours).alias("mean_lag_hours"),
+                 F.max(lag_hours).alias("max_lag_hours"),
+                 F.count_if(late).alias("n_late")))
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 def footnote_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -144,6 +162,10 @@ def missing_periods_job(spark: SparkSession, root: str) -> DataFrame:
                            read_table(spark, root, "series_catalog"))
 
 
+def release_lag_by_file_job(spark: SparkSession, root: str) -> DataFrame:
+    return release_lag_by_file(read_table(spark, root, "observations"))
+
+
 def conflicting_observations_job(spark: SparkSession, root: str) -> DataFrame:
     return conflicting_observations(read_table(spark, root, "observations"))
 
@@ -218,3 +240,12 @@ SELECT series_id, "year", period, count(DISTINCT value_exact) AS n_values,
        count(DISTINCT load_id) AS n_loads
 FROM c WHERE period IS NOT NULL GROUP BY 1, 2, 3 HAVING count(DISTINCT value_exact) >= 2
 """
+
+RELEASE_LAG_BY_FILE_SQL = """
+SELECT file_name, count(*) AS n_rows, count(*) FILTER (WHERE published_at IS NULL) AS n_unreleased,
+       avg(date_diff('microsecond', published_at, loaded_at) / 3.6e9) AS mean_lag_hours,
+       max(date_diff('microsecond', published_at, loaded_at) / 3.6e9) AS max_lag_hours,
+       count(*) FILTER (WHERE date_diff('microsecond', published_at, loaded_at) / 3.6e9 > 365 * 24)
+           AS n_late
+FROM observations GROUP BY file_name
+"""

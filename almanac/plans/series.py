@@ -133,6 +133,27 @@ def range_stats_by_nation(annual: DataFrame, first_year: int = RANGE_FIRST_YEAR,
                  .alias("stddev_population")))
 
 
+def year_over_year(obs: DataFrame) -> DataFrame:
+    """Each series' yearly total next to the previous observed year's total.
+
+    Only four-digit years count; `change` is the exact difference, null for a
+    series' first year or when either total is null.  The window runs over
+    one row per (series, year), after the aggregation.
+    """
+    from pyspark.sql import Window
+
+    totals = period_totals(obs).withColumn("y", T.four_digit_year(F.col("year"))) \
+        .filter(F.col("y").isNotNull())
+    w = Window.partitionBy("series_id").orderBy("y")
+    prev = totals.withColumn("prev_year", F.lag("y").over(w)) \
+        .withColumn("prev_exact", F.lag("total_exact").over(w))
+    return prev.select(
+        "series_id", F.col("y").alias("year"),
+        F.col("total_exact").cast("double").alias("total_value"),
+        "prev_year", F.col("prev_exact").cast("double").alias("prev_total_value"),
+        (F.col("total_exact") - F.col("prev_exact")).cast("double").alias("change"))
+
+
 # Jobs over a folder of tables ------------------------------------------------
 
 def period_totals_job(spark: SparkSession, root: str) -> DataFrame:
@@ -156,6 +177,10 @@ def best_period_with_titles_job(spark: SparkSession, root: str) -> DataFrame:
                                    read_table(spark, root, "series_catalog"))
 
 
+def year_over_year_job(spark: SparkSession, root: str) -> DataFrame:
+    return year_over_year(read_table(spark, root, "observations"))
+
+
 def series_range_stats_job(spark: SparkSession, root: str) -> DataFrame:
     return series_range_stats(read_table(spark, root, "observations"))
 
@@ -208,3 +233,13 @@ FROM c
 WHERE regexp_full_match("year", '[0-9]{{4}}') AND CAST("year" AS INTEGER) BETWEEN 2013 AND 2018
 GROUP BY series_id
 """
+
+YEAR_OVER_YEAR_SQL = f"""
+WITH c AS ({_CLEAN}),
+t AS (SELECT series_id, CAST("year" AS INTEGER) AS y, sum(value_exact) AS total FROM c
+      WHERE regexp_full_match("year", '[0-9]{{4}}') GROUP BY series_id, "year")
+SELECT series_id, y AS "year", CAST(total AS DOUBLE) AS total_value,
+       lag(y) OVER w AS prev_year, CAST(lag(total) OVER w AS DOUBLE) AS prev_total_value,
+       CAST(total - lag(total) OVER w AS DOUBLE) AS change
+FROM t WINDOW w AS (PARTITION BY series_id ORDER BY y)
+"""

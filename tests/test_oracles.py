@@ -12,6 +12,8 @@ CASES = [
     (series.best_period_preview_job, series.BEST_PERIOD_PREVIEW_SQL),
     (series.best_period_with_titles_job, series.BEST_PERIOD_WITH_TITLES_SQL),
     (series.series_range_stats_job, series.SERIES_RANGE_STATS_SQL),
+    (series.year_over_year_job, series.YEAR_OVER_YEAR_SQL),
+    (quality.release_lag_by_file_job, quality.RELEASE_LAG_BY_FILE_SQL),
     (quality.footnote_summary_job, quality.FOOTNOTE_SUMMARY_SQL),
     (quality.file_load_summary_job, quality.FILE_LOAD_SUMMARY_SQL),
     (quality.unparseable_values_job, quality.UNPARSEABLE_VALUES_SQL),
