@@ -115,20 +115,33 @@ def attach_content(rows: DataFrame, remote: DataFrame) -> DataFrame:
     return rows.join(r, cond, "left").drop("_u", "_f", "_e")
 
 
+DAY_MICROS = 86_400_000_000
+
+
 def latest_fetch_before(remote: DataFrame, events: DataFrame) -> DataFrame:
     """As-of lookup: for each event row (url, at, ...) the status of the latest
     fetch of `url` at or before `at` (ties: smaller status), null if none.
 
-    Events and fetches are merged into one stream per url and the last fetch
-    status is carried forward with a window, so no pairs are formed.
+    A url fetched very often must not become one huge window partition, so
+    fetches are first reduced with partial aggregation to the last one per
+    (url, day); only on days that hold events are all of that day's fetches
+    kept, because an event may fall between them.  Events and the reduced
+    fetches are then merged into one stream per url and the last fetch status
+    is carried forward with a window.  No pairs are formed.
     """
-    fetch = remote.select("url", micros("fetched_at").alias("_t"), F.lit(0).alias("_kind"),
-                          (-F.col("http_status")).alias("_tie"),
-                          F.col("http_status").alias("_st"))
+    f = remote.select("url", micros("fetched_at").alias("_t"), F.col("http_status").alias("_st"))
+    f = f.withColumn("_d", F.floor(F.col("_t") / DAY_MICROS))
+    last = (f.groupBy("url", "_d")
+            .agg(F.max(F.struct("_t", (-F.col("_st")).alias("_ns"))).alias("_m"))
+            .select("url", "_d", F.col("_m._t").alias("_t"), (-F.col("_m._ns")).alias("_st")))
     ev_cols = [c for c in events.columns if c not in ("url", "at")]
-    ev = events.select("url", micros("at").alias("_t"), F.lit(1).alias("_kind"),
-                       F.lit(0).alias("_tie"), F.lit(None).cast("int").alias("_st"),
-                       *ev_cols, "at")
+    ev = events.select("url", micros("at").alias("_t"), *ev_cols, "at") \
+        .withColumn("_d", F.floor(F.col("_t") / DAY_MICROS))
+    same_day = f.join(ev.select("url", "_d").distinct(), ["url", "_d"], "left_semi")
+    fetch = last.unionByName(same_day).select(
+        "url", "_t", F.lit(0).alias("_kind"), (-F.col("_st")).alias("_tie"), "_st")
+    ev = ev.select("url", "_t", F.lit(1).alias("_kind"), F.lit(0).alias("_tie"),
+                   F.lit(None).cast("int").alias("_st"), *ev_cols, "at")
     both = ev.unionByName(fetch, allowMissingColumns=True)
     w = (Window.partitionBy("url").orderBy("_t", "_kind", "_tie")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
@@ -385,7 +398,7 @@ def replay_history(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> Da
 
 
 def replay_in_rounds(spark: SparkSession, pages: DataFrame, landed: DataFrame,
-                     remote: DataFrame, state_dir: str, pages_per_round: int = 16) -> DataFrame:
+                     remote: DataFrame, state_dir: str, pages_per_round: int = 64) -> DataFrame:
     """The same replay, applied in rounds of `pages_per_round` good pages per
     folder, with each folder's state written after every round.
 
