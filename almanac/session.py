@@ -17,6 +17,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # JSON allows repeated object keys (the last one wins); accept them.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

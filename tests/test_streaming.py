@@ -80,3 +80,26 @@ def test_listing_names_and_scores_once(spark, sf001, tmp_dir):
     scores = jobs.stream_score_statements_job(spark, root)
     st = spark.read.parquet(sf001 + "/statements.parquet")
     assert scores.count() == st.count() == scores.select("statement_id").distinct().count()
+
+
+def test_api_snapshots_stream_rewrites_only_changed_files(spark, sf001, tmp_dir):
+    from almanac.plans import api
+
+    root = os.path.join(tmp_dir, "t")
+    later = split_table(sf001, root, "api_responses", 3, seed=5)
+    jobs.stream_api_snapshots_job(spark, root)
+    files_dir = os.path.join(jobs._folder(spark, root, "api_snapshots"), "files")
+    before = {f: os.stat(os.path.join(files_dir, f)).st_mtime_ns for f in os.listdir(files_dir)}
+    first = {r.endpoint: r.snapshot for r in spark.read.parquet(
+        os.path.join(jobs._folder(spark, root, "api_snapshots"), "snapshots")).collect()}
+    arrive(later)
+    final = jobs.stream_api_snapshots_job(spark, root)
+    responses = spark.read.parquet(sf001 + "/api_responses.parquet")
+    assert rows_of(final) == rows_of(api.current_snapshots(responses))
+    from almanac.sources.snapshots import snapshot_file_name
+    for r in final.collect():
+        name = snapshot_file_name(r.endpoint)
+        with open(os.path.join(files_dir, name)) as fh:
+            assert fh.read() == r.snapshot
+        if first.get(r.endpoint) == r.snapshot:
+            assert os.stat(os.path.join(files_dir, name)).st_mtime_ns == before[name]
