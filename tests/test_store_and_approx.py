@@ -97,3 +97,19 @@ def test_plans_stay_in_the_jvm_and_prune_columns(spark, sf01):
         assert "Python" not in text and "ArrowEval" not in text
         assert "load_id" not in text.split("ReadSchema:")[1].split("\n")[0]
     assert "WindowGroupLimit" in plan_text(series.top_k_periods(obs, 3).filter("rank <= 3"))
+
+
+def test_sample_limits_each_series_before_the_shuffle(spark, sf01):
+    obs = spark.read.parquet(sf01 + "/observations.parquet")
+    text = plan_text(approx.sample_rows_per_series(obs, 10, seed=1))
+    # Reading the plan top-down: final limit, the exchange on the series key,
+    # then the partial limit that runs on each map task before it.
+    lines = [ln for ln in text.split("\n") if "WindowGroupLimit" in ln or "Exchange hashpartitioning(_w0" in ln]
+    kinds = ["partial" if "Partial" in ln else "final" if "Final" in ln else "exchange" for ln in lines]
+    assert kinds[:3] == ["final", "exchange", "partial"]
+
+
+def test_load_filter_reaches_the_scan(spark, sf01):
+    obs = spark.read.parquet(sf01 + "/observations.parquet")
+    text = plan_text(clean_observations(obs).filter(F.col("load_id").isin([1, 2])))
+    assert "PushedFilters: [In(load_id" in text
