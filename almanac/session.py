@@ -113,7 +113,13 @@ def ship_package(spark: SparkSession) -> None:
 
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
     sources = _sources()
-    target = os.path.join(work_dir(spark, "pyfiles"), f"almanac-{build_digest()[:16]}.zip")
+    folder = work_dir(spark, "pyfiles")
+    if "://" in folder:
+        # The code zip is written with local file calls; when the work folder
+        # is a remote URI it goes to a folder on the Spark driver instead, and
+        # `addPyFile` ships it to the executors from there.
+        folder = tempfile.mkdtemp(prefix="almanac-pyfiles-")
+    target = os.path.join(folder, f"almanac-{build_digest()[:16]}.zip")
     if not os.path.exists(target):
         tmp = target + f".{os.getpid()}.tmp"
         with zipfile.ZipFile(tmp, "w", zipfile.ZIP_DEFLATED) as zf:
