@@ -94,7 +94,7 @@ def test_empty_listing_refuses_purge_and_failed_listing(spark):
 
 
 def replay_by_folding(pages, landed, remote):
-    """Reference fold: apply each good page in time order, one by one."""
+    """Brute-force fold: apply each good page in time order, one by one."""
     import re
     state = {}
     for _, dest, name, _, _, _ in landed:
