@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 from pyspark.sql import SparkSession
@@ -33,22 +34,27 @@ def build_session(master: str | None = None, app_name: str = "almanac",
     return builder.getOrCreate()
 
 
-def work_dir(spark: SparkSession, *parts: str) -> str:
-    """Folder for tables and files that jobs write.
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that all executors and the Spark driver share, as configured.
 
-    It lives under the cluster's shared checkpoint folder
-    (`spark.checkpoint.dir`).  Only when the session names none, as in local
-    tests, is a fresh private folder created and registered as the checkpoint
-    folder.
+    That is `spark.checkpoint.dir`, with its URI scheme kept.  A session that
+    runs in a single process may leave it unset: a private folder is then made
+    and registered.  On a cluster an unset folder is an error, because tables
+    written to one machine's disk are missing on the others.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="almanac-work-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
-    path = "/".join([root.rstrip("/"), "almanac", *parts])
+    return root.rstrip("/")
+
+
+def work_dir(spark: SparkSession, *parts: str) -> str:
+    """Folder for tables and files that jobs write, under the shared folder."""
+    path = "/".join([shared_dir(spark), "almanac", *parts])
     if path.startswith("file:"):
         local = path[len("file:"):]
         while local.startswith("//"):
