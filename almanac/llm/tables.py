@@ -29,6 +29,10 @@ def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> Dat
 
 
 def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and leave every other character alone."""
+    """Lower-case A to Z and leave every other character alone.
+
+    `lower` does just that to a text without other letters, and far faster.
+    """
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-    return F.translate(text, upper, upper.lower())
+    return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
+            .otherwise(F.translate(text, upper, upper.lower())))
