@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.session import shared_dir
@@ -36,3 +36,22 @@ def ascii_lower(text: Column) -> Column:
     upper = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
     return (F.when(F.length(text) == F.octet_length(text), F.lower(text))
             .otherwise(F.translate(text, upper, upper.lower())))
+
+
+def running_total(rows: DataFrame, group: list[str], key: str, value: str, slices: int) -> DataFrame:
+    """Add `before`, the exact sum of `value` over earlier rows of the same group.
+
+    Rows are ordered by `key`, a 64-bit hash without ties.  Each group is cut
+    along the key into `slices` (a power of two), so that a group of any size is
+    summed by many tasks.
+    """
+    bits = slices.bit_length() - 1
+    cut = rows.withColumn("_slice", F.shiftright(key, 64 - bits) if bits else F.lit(0).cast("long"))
+    earlier = Window.partitionBy(*group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (cut.groupBy(*group, "_slice").agg(F.sum(value).alias("_held"))
+              .withColumn("_start", F.coalesce(F.sum("_held").over(earlier), F.lit(0))).drop("_held"))
+    inside = Window.partitionBy(*group, "_slice").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    return (cut.withColumn("_within", F.coalesce(F.sum(value).over(inside), F.lit(0)))
+            .join(starts, [*group, "_slice"])
+            .withColumn("before", F.col("_start") + F.col("_within"))
+            .drop("_slice", "_start", "_within"))
