@@ -15,32 +15,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.words import text_chunks, word_hashes
+from almanac.llm.words import mixed, stem_hashes, text_chunks
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
 
-BUCKETS = 1 << 18  # words share scores by hash, which bounds the table of scores
+BUCKETS = 1 << 18  # tokens share scores by hash, which bounds the table of scores
+STEMS = (4, 6)  # bytes; a word's beginning is a token too, which helps with compounds
 MAX_LABELS = 200_000  # labelled documents used at most
 PRIOR = 0.05  # weight of the whole corpus, as a share of each class
-CERTAINTY = 2.0  # standard errors by which scores are drawn towards zero
-DRIFT = 0.02  # taken off every word, so that clean text never adds up
+CERTAINTY = 4.0  # standard errors by which scores are drawn towards zero
+DRIFT = 1.0  # taken off every word: what a language or topic shifts never adds up to a passage
 THRESHOLD = 0.3
 
 
 def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    hashes, first = word_hashes(texts)
-    return (hashes >> np.uint64(46)).astype(np.int64), first
+    """Buckets of every word's tokens, a row for each kind, and each text's first word."""
+    hashes, first = stem_hashes(texts, STEMS)
+    return np.stack([mixed(h + np.uint64(k)) >> np.uint64(46) for k, h in enumerate(hashes)]).astype(np.int64), first
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Words per bucket: in all documents, in clean and in toxic ones."""
+    """Tokens per bucket: in all documents, in clean and in toxic ones."""
     counts = np.zeros((3, BUCKETS), np.int64)
     for chunk in text_chunks(batches, "text"):
         buckets, first = _buckets(chunk.column("text"))
         label = np.repeat(chunk.column("label").fill_null(-1).to_numpy(zero_copy_only=False), np.diff(first))
-        counts[0] += np.bincount(buckets, minlength=BUCKETS)
+        counts[0] += np.bincount(buckets.ravel(), minlength=BUCKETS)
         for k in (0, 1):
-            counts[1 + k] += np.bincount(buckets[label == k], minlength=BUCKETS)
+            counts[1 + k] += np.bincount(buckets[:, label == k].ravel(), minlength=BUCKETS)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)],
                                      ["bucket", "n", "clean", "toxic"])
@@ -115,7 +117,9 @@ class ToxicityModel:
     def evidence(self, texts: pa.Array) -> tuple[np.ndarray, list[list[tuple[int, int]]]]:
         """Per text: evidence of the best passage, of all good ones, and the length; and the good ones."""
         buckets, first = _buckets(texts)
-        scores = self.scores[buckets]
+        options = self.scores[buckets]
+        surest = np.abs(options + DRIFT).argmax(axis=0)  # of a word's tokens, the one that says most
+        scores = options[surest, np.arange(options.shape[1])]
         facts, where = np.zeros((len(texts), 4)), []
         for k, (a, b) in enumerate(zip(first[:-1], first[1:])):
             found = self.passages(scores[a:b])
@@ -156,9 +160,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     known = texts.join(F.broadcast(chosen), "id", "left")  # MAX_LABELS rows of three numbers
     counts = (known.select("text", F.when(~F.col("weigh"), F.col("toxic")).alias("label"))
               .mapInArrow(_count_words, "bucket long, n long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("n"), F.sum("clean"), F.sum("toxic")).toPandas())
+              .groupBy("bucket").agg(F.sum("n"), F.sum("clean"), F.sum("toxic")).toArrow())
     table = np.zeros((3, BUCKETS))
-    table[:, counts.iloc[:, 0].to_numpy(np.int64)] = counts.iloc[:, 1:].to_numpy(float).T
+    table[:, counts.column(0).to_numpy()] = [c.to_numpy() for c in counts.columns[1:]]
     scores = word_scores(*table)
     model = ToxicityModel(scores.astype(np.float32), decay_rate(scores, table[1]))
     weigh = texts.join(F.broadcast(chosen.where("weigh")), "id").select("text", "toxic")
@@ -168,7 +172,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
             facts = model.evidence(chunk.column("text"))[0]
             yield pa.RecordBatch.from_arrays([chunk.column("toxic"), *map(pa.array, facts.T)], ["y", "a", "b", "c", "d"])
 
-    seen = weigh.mapInArrow(evidence, "y long, a double, b double, c double, d double").toPandas().to_numpy(float)
+    seen = weigh.mapInArrow(evidence, "y long, a double, b double, c double, d double").toArrow()
+    seen = np.stack([c.to_numpy() for c in seen.columns], axis=1)
     model.weights = logistic_weights(seen[:, 1:], seen[:, 0]) if len(seen) else np.array([-3.0, 0, 0, 0])
     return model
 

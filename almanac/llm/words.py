@@ -60,6 +60,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
     The second array has one entry more than there are texts.
     """
+    (hashes,), first = stem_hashes(texts, ())
+    return hashes, first
+
+
+def stem_hashes(texts: pa.Array, stems: tuple[int, ...]) -> tuple[list[np.ndarray], np.ndarray]:
+    """Like `word_hashes`, with arrays before it for the words' first bytes.
+
+    `stems` says how many bytes, in rising order.  A shorter word is its own stem;
+    words of more than `LONG_WORD` bytes share one.
+    """
     data, first = _bytes_of(texts)
     inside = np.zeros(len(data) + 1, dtype=bool)
     inside[:-1] = _IN_WORD[data]
@@ -73,14 +83,17 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.full(len(starts), 0xCBF29CE484222325, dtype=np.uint64)
     length = ends - starts
     at = np.flatnonzero(length <= LONG_WORD)
-    k = 0
+    k, found = 0, []
     while len(at):
         hashes[at] = (hashes[at] ^ data[starts[at] + k]) * np.uint64(0x100000001B3)
         k += 1
         at = at[length[at] > k]
+        if k in stems:
+            found.append(mixed(hashes))
     for i in np.flatnonzero(length > LONG_WORD):
         hashes[i] = xxhash.xxh64_intdigest(data[starts[i]:ends[i]].tobytes())
-    return mixed(hashes), np.searchsorted(starts, first)
+    found += [mixed(hashes)] * (len(stems) - len(found))
+    return [*found, mixed(hashes)], np.searchsorted(starts, first)
 
 
 def windows(hashes: np.ndarray, size: int) -> np.ndarray:
