@@ -31,10 +31,10 @@ CUTOFFS = [0.5, 0.4, 0.3, 0.25, 0.2, 0.17, 0.15, 0.13, 0.12, 0.11, 0.1, 0.09, 0.
            0.04, 0.03, 0.02, 0.01]
 
 
-def _runs(words: Column) -> Column:
-    """A hash for every run of `WINDOW` words."""
-    return F.transform(F.sequence(F.lit(0), F.size(words) - WINDOW),
-                       lambda i: F.xxhash64(*(F.get(words, i + k) for k in range(WINDOW))))
+def _runs(hashes: str) -> Column:
+    """A hash for every run of `WINDOW` words, from the hashes of the words."""
+    following = F.transform(hashes, lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, WINDOW))))
+    return F.slice(following, 1, F.greatest(F.size(hashes) - WINDOW + 1, F.lit(0)))
 
 
 def _with_repeated_words(texts: DataFrame) -> DataFrame:
@@ -76,8 +76,8 @@ def text_features(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
                 F.regexp_count("text", F.lit(SYMBOLS)).cast("long").alias("n_symbols"),
                 F.size("lines").cast("long").alias("n_lines"),
                 (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
-                F.when(F.size("words") >= WINDOW, _runs(F.col("words"))).otherwise(F.array().cast("array<long>"))
-                .alias("runs")))
+                F.transform("words", lambda w: F.xxhash64(w)).alias("hashes"))
+        .withColumn("runs", _runs("hashes")).drop("hashes"))
     return _with_repeated_words(counted)
 
 
