@@ -14,6 +14,8 @@ import os
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 from math import ceil
 
 import numpy as np
@@ -65,9 +67,15 @@ class Encoder:
             return b"".join([known[p] for p in parts])
 
 
+@lru_cache(maxsize=1)
+def _encoder(path: str) -> Encoder:
+    """The worker's encoder: what one task has looked up serves the next."""
+    return Encoder(path)
+
+
 def _tokenise(path: str, capacity: int, end_id: int, with_ids: bool):
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, end = Encoder(path), np.array([end_id], "<u4").tobytes()
+        encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for chunk in text_chunks(batches, "text"):
             row, piece, start, length, crc, held = [], [], [], [], [], []
             for k, text in enumerate(chunk.column("text").to_pylist()):
@@ -113,7 +121,8 @@ def best_fit(sizes: np.ndarray, items: list[int], room: list[tuple[int, int]], b
 
 
 def _fill(sizes: np.ndarray, bins: list[list[int]]) -> np.ndarray:
-    return np.array([sizes[b].sum() for b in bins])
+    items = np.fromiter(chain.from_iterable(bins), np.int64)
+    return np.add.reduceat(sizes[items], np.cumsum([0, *map(len, bins[:-1])]))
 
 
 def fitness(sizes: np.ndarray, bins: list[list[int]]) -> tuple[int, float]:
@@ -138,7 +147,8 @@ def crossover(sizes: np.ndarray, one: list[list[int]], other: list[list[int]], c
         else:  # it held documents twice: the others look for a better place
             homeless += rest
     bins = [list(b) for b in [*taken, *kept]]
-    room = sorted((int(capacity - f), k) for k, f in enumerate(_fill(sizes, bins)) if f < capacity) if bins else []
+    fills = _fill(sizes, bins) if bins else []
+    room = sorted((int(capacity - f), k) for k, f in enumerate(fills) if f < capacity)
     best_fit(sizes, homeless, room, bins, capacity)
     return bins
 
