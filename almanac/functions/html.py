@@ -12,10 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# HTML comments (an unterminated one runs to the end of the page).
-COMMENT_PATTERN = r"(?s)<!--.*?(-->|$)"
-# Script elements with their content (unterminated ones run to the end).
-SCRIPT_PATTERN = r"(?is)<script(\s[^>]*)?>.*?(</script\s*>|$)"
+# HTML comments and script elements with their content, whichever begins first:
+# a comment mark inside a script is no comment, and the other way round.
+# Unterminated ones run to the end of the page.
+IGNORED_PATTERN = r"(?is)<!--.*?(?:-->|$)|<script(?:\s[^>]*)?>.*?(?:</script\s*>|$)"
 # One attribute that is not the href: a name, optionally `=` and a value.
 _OTHER_ATTR = r"""\s+[^\s=>/"']+(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'=<>`]+))?"""
 # An `a` start tag up to and including its href value (group 1, with quotes).
@@ -31,8 +31,7 @@ def _col(c) -> Column:
 
 
 def strip_comments_and_scripts(html) -> Column:
-    c = F.regexp_replace(_col(html), COMMENT_PATTERN, "")
-    return F.regexp_replace(c, SCRIPT_PATTERN, "")
+    return F.regexp_replace(_col(html), IGNORED_PATTERN, "")
 
 
 def href_values(html) -> Column:

@@ -13,6 +13,8 @@ the library never removes files it did not write in the same run.
 
 from __future__ import annotations
 
+import hashlib
+
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -237,10 +239,9 @@ def mirror_plan(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataF
     status = (F.when(a == "keep", "unchanged")
               .when(a == "delete", F.when(F.col("n_listed") == 0, "refused").otherwise("deleted"))
               .when(fetched_ok, "ok")
-              .when(F.col("fetch_status").isNull(), "not fetched")
               .otherwise("failed"))
-    error = F.when((a == "add") & F.col("fetch_status").isNotNull() & ~fetched_ok,
-                   F.col("fetch_status").cast("string"))
+    error = F.when((a == "add") & ~F.coalesce(fetched_ok, F.lit(False)),
+                   F.coalesce(F.col("fetch_status").cast("string"), F.lit("not fetched")))
     rows = j.select("dest", "name", "action", status.alias("status"), error.alias("error"),
                     "url", F.when((a == "add") & fetched_ok, F.col("n_bytes")).alias("n_bytes"),
                     F.when((a == "add") & fetched_ok, F.col("fetched_at")).alias("fetched_at"),
@@ -471,6 +472,21 @@ def _tables(spark, root):
             read_table(spark, root, "remote_files"))
 
 
+def inputs_digest(*tables: DataFrame) -> str:
+    """Name for the state of a run over these tables.
+
+    Stored plans and progress are only taken up again by a run over the same
+    rows; once a fetch, a page or a file is added, a new run begins.  Contents
+    are left out, as every fetch has a time or id of its own.
+    """
+    parts = []
+    for table in tables:
+        keys = [c for c in table.columns if c not in ("html", "content")]
+        found = table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*keys).cast("decimal(20,0)"))).first()
+        parts.append(f"{found[0]}-{found[1] or 0}")
+    return hashlib.sha256("|".join(parts).encode()).hexdigest()[:16]
+
+
 def listing_file_names_job(spark: SparkSession, root: str) -> DataFrame:
     return listing_names(read_table(spark, root, "listing_pages"))
 
@@ -492,7 +508,7 @@ def sync_plan_with_updates_job(spark: SparkSession, root: str) -> DataFrame:
 def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
     """Fetch the missing files and write them under the landing root; returns
     each add row's outcome (stored, then read back)."""
-    run_dir = job_folder(spark, "downloads", root)
+    run_dir = job_folder(spark, "downloads", root, inputs_digest(*_tables(spark, root)))
     landing = job_folder(spark, "landing", root)
     todo = missing_downloads(*_tables(spark, root))
     todo.write.mode("overwrite").parquet(f"{run_dir}/plan")
@@ -506,7 +522,7 @@ def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
 def purge_stale_files_job(spark: SparkSession, root: str) -> DataFrame:
     """List stale files in the run's deletion manifest (refused when the
     listing holds no names); returns each delete row's status."""
-    run_dir = job_folder(spark, "purge", root)
+    run_dir = job_folder(spark, "purge", root, inputs_digest(*_tables(spark, root)))
     landing = job_folder(spark, "landing", root)
     pages, landed, _ = _tables(spark, root)
     stale_files(pages, landed).write.mode("overwrite").parquet(f"{run_dir}/plan")
@@ -532,7 +548,7 @@ def remote_fetch_status_job(spark: SparkSession, root: str) -> DataFrame:
 
 def sync_mirror_job(spark: SparkSession, root: str) -> DataFrame:
     pages, landed, remote = _tables(spark, root)
-    run_dir = job_folder(spark, "sync", root)
+    run_dir = job_folder(spark, "sync", root, inputs_digest(pages, landed, remote))
     landing = job_folder(spark, "landing", root)
     return sync_mirror(spark, pages, landed, remote, run_dir, landing)
 
@@ -544,7 +560,8 @@ def mirror_state_after_sync_job(spark: SparkSession, root: str) -> DataFrame:
 
 def replay_sync_history_job(spark: SparkSession, root: str) -> DataFrame:
     pages, landed, remote = _tables(spark, root)
-    return replay_in_rounds(spark, pages, landed, remote, job_folder(spark, "replay", root))
+    return replay_in_rounds(spark, pages, landed, remote, job_folder(
+        spark, "replay", root, inputs_digest(pages, landed, remote)))
 
 
 def load_mirrored_series_job(spark: SparkSession, root: str) -> DataFrame:
@@ -585,8 +602,7 @@ def _quote(text: str) -> str:
 LISTING_NAMES_SQL = f"""
 WITH hrefs AS (
   SELECT page_id, base_url, dest, unnest(regexp_extract_all(
-           regexp_replace(regexp_replace(html, {_quote(H.COMMENT_PATTERN)}, '', 'g'),
-                          {_quote(H.SCRIPT_PATTERN)}, '', 'g'),
+           regexp_replace(html, {_quote(H.IGNORED_PATTERN)}, '', 'g'),
            {_quote(H.ANCHOR_HREF_PATTERN)}, 1)) AS v
   FROM listing_pages WHERE http_status = 200 AND html IS NOT NULL),
 vals AS (
@@ -692,10 +708,9 @@ rows AS (
   SELECT plan.dest, plan.name, plan.action,
          CASE WHEN action = 'keep' THEN 'unchanged'
               WHEN action = 'delete' THEN CASE WHEN n_listed = 0 THEN 'refused' ELSE 'deleted' END
-              WHEN f.http_status = 200 THEN 'ok'
-              WHEN f.http_status IS NULL THEN 'not fetched' ELSE 'failed' END AS status,
-         CASE WHEN action = 'add' AND f.http_status <> 200 THEN CAST(f.http_status AS VARCHAR) END
-              AS error,
+              WHEN f.http_status = 200 THEN 'ok' ELSE 'failed' END AS status,
+         CASE WHEN action = 'add' AND f.http_status IS DISTINCT FROM 200
+              THEN coalesce(CAST(f.http_status AS VARCHAR), 'not fetched') END AS error,
          CASE WHEN action = 'add' AND f.http_status = 200 THEN f.n_bytes END AS n_bytes,
          plan.size_bytes
   FROM plan JOIN counts USING (dest) LEFT JOIN f ON f.url = counts.base_url || plan.name)

@@ -28,8 +28,8 @@ EXPECTED_PERIODS = {
 
 def footnote_summary(obs: DataFrame, code_lists: DataFrame) -> DataFrame:
     """Rows carrying each footnote code, with the code's text."""
-    codes = obs.select(F.explode(F.split("footnote_codes", ",")).alias("raw"))
-    counts = (codes.select(T.strip_spaces("raw").alias("code"))
+    carried = F.array_distinct(F.transform(F.split("footnote_codes", ","), T.strip_spaces))
+    counts = (obs.select(F.explode(carried).alias("code"))
               .filter(F.col("code") != "")
               .groupBy("code").agg(F.count(F.lit(1)).alias("n_rows")))
     texts = (code_lists.filter(F.col("list_name") == FOOTNOTE_LIST)

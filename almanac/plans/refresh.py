@@ -59,4 +59,6 @@ def refresh_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFram
 
 
 def refresh_and_report_job(spark: SparkSession, root: str) -> DataFrame:
-    return refresh_and_report(spark, root, job_folder(spark, "refresh", root))
+    return refresh_and_report(spark, root, job_folder(
+        spark, "refresh", root, mirror.inputs_digest(*(read_table(spark, root, name) for name in (
+            "listing_pages", "landed_files", "remote_files")))))

@@ -35,14 +35,14 @@ RELEASE_LATENESS = "7 days"
 
 def read_stream(spark: SparkSession, root: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream table `name`: the file `<root>/<name>.parquet` plus every file
-    `<root>/<name>-*.parquet` that arrives later, each processed once."""
+    """Stream table `name`: `<root>/<name>.parquet`, a file or a folder of part
+    files, plus every `<root>/<name>-*.parquet` that arrives later; each file is
+    processed once."""
     schema = read_table(spark, root, name).schema
-    pattern = f"{{{name}.parquet,{name}-*.parquet}}"
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(root)
+    return reader.parquet(f"{root.rstrip('/')}/{name}{{,-*}}.parquet")
 
 
 def _folder(spark: SparkSession, root: str, job: str) -> str:
