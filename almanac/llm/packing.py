@@ -47,6 +47,7 @@ class Encoder:
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
@@ -62,7 +63,7 @@ class Encoder:
             if len(known) > KNOWN_PARTS:
                 known.clear()
             new = list({p for p in parts if p not in known})
-            for p, e in zip(new, self.tokenizer.encode_batch(new, add_special_tokens=False)):
+            for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 known[p] = np.array(e.ids, "<u4").tobytes()
             return b"".join([known[p] for p in parts])
 
