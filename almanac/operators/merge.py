@@ -6,7 +6,8 @@ insensitive to batching: applying a batch twice, or two batches in either
 order, gives the same table.  Only the partitions a batch touches are
 rewritten.  The merged partitions are first written to a staging folder and
 then swapped in with dynamic partition overwrite, so the job never reads and
-overwrites the same files at once.  Progress is a small table of applied
+overwrites the same files at once.  A swap that was cut short is repeated from
+the staging folder before the next merge.  Progress is a small table of applied
 batch ids, written after each batch, so a stopped run resumes at the first
 batch not recorded.
 """
@@ -19,13 +20,29 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+# A file in the staging folder that says its partitions are in the table.
+SWAPPED = "_SWAPPED"
+
+
+def _path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, jpath = _path(spark, path)
     return fs.exists(jpath)
 
 
+def _swap_in(spark: SparkSession, table: str, staging: str, schema, partition_col: str) -> None:
+    """Replace the table's partitions by those in `staging`; may be repeated."""
+    (spark.read.schema(schema).parquet(staging).select(*schema.names)
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(partition_col).parquet(table))
+    fs, marker = _path(spark, f"{staging}/{SWAPPED}")
+    fs.create(marker).close()
+
+
 def reduce_latest(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   carry: Sequence[str]) -> DataFrame:
     """Per key, the row with the greatest `order` tuple (ties: greatest carry)."""
@@ -40,6 +57,8 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch: DataFrame,
     """Upsert `batch` (columns keys + order + carry) into the table at `table`."""
     cols = [*keys, *order, *carry]
     batch = batch.select(*cols)
+    if _exists(spark, f"{staging}/_SUCCESS") and not _exists(spark, f"{staging}/{SWAPPED}"):
+        _swap_in(spark, table, staging, batch.schema, partition_col)
     if _exists(spark, table):
         current = spark.read.schema(batch.schema).parquet(table).select(*cols)
         # One value per touched partition folder: a short list, used as a
@@ -56,9 +75,7 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch: DataFrame,
     # each folder is written as a few files rather than one per task.
     (merged.hint("rebalance", partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(staging))
-    staged = spark.read.schema(batch.schema).parquet(staging).select(*cols)
-    (staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(table))
+    _swap_in(spark, table, staging, batch.schema, partition_col)
 
 
 def applied_batches(spark: SparkSession, progress: str) -> set:

@@ -25,6 +25,7 @@ from almanac.functions.time import micros
 from almanac.operators.ranking import first_per_group, last_per_group
 from almanac.session import job_folder, ship_package
 from almanac.sources import files
+from almanac.sources.fetch import spread_by_host
 from almanac.sources.tables import read_table
 
 PLAN_COLUMNS = ["dest", "name", "action"]
@@ -268,11 +269,10 @@ def state_after(plan: DataFrame, landed: DataFrame) -> DataFrame:
             .unionByName(untouched.select("dest", "name", F.col("size_bytes").alias("n_bytes"))))
 
 
-def apply_plan(plan: DataFrame, landing_root: str, max_tasks_per_dest: int = 4) -> DataFrame:
+def apply_plan(plan: DataFrame, landing_root: str, max_per_host: int = 4) -> DataFrame:
     """Write added files under `landing_root` + dest and list stale ones.
 
-    Rows are spread over at most `max_tasks_per_dest` tasks per folder, which
-    bounds concurrent writes per target.  Each row's outcome is returned and
+    At most `max_per_host` tasks work on the files of one source host.  Each row's outcome is returned and
     stored by the caller: `written`/`unchanged` for added files, `listed` for
     stale files, which form the run's deletion manifest (the library never
     removes files it did not write in the same run; retention tooling acts on
@@ -282,8 +282,8 @@ def apply_plan(plan: DataFrame, landing_root: str, max_tasks_per_dest: int = 4)
     ship_package(plan.sparkSession)
     todo = plan.filter(((F.col("action") == "add") & (F.col("status") == "ok"))
                        | ((F.col("action") == "delete") & (F.col("status") == "deleted")))
-    spread = todo.repartition(
-        F.col("dest"), F.pmod(F.xxhash64("name"), F.lit(max_tasks_per_dest)))
+    # Stale files are no requests, so a plan of those alone needs no URLs.
+    spread = spread_by_host(todo, "url", max_per_host) if "url" in plan.columns else todo.repartition("dest")
 
     def run(batches):
         for pdf in batches:
@@ -514,7 +514,7 @@ def download_missing_files_job(spark: SparkSession, root: str) -> DataFrame:
     todo.write.mode("overwrite").parquet(f"{run_dir}/plan")
     plan = spark.read.parquet(f"{run_dir}/plan")
     effects = attach_content(plan.filter("ok"), read_table(spark, root, "remote_files")).select(
-        "dest", "name", F.lit("add").alias("action"), F.lit("ok").alias("status"), "content")
+        "dest", "name", "url", F.lit("add").alias("action"), F.lit("ok").alias("status"), "content")
     apply_plan(effects, landing).write.mode("overwrite").parquet(f"{run_dir}/effects")
     return plan.select("dest", "name", "url", "http_status", "ok", "n_bytes")
 

@@ -1,101 +1,85 @@
-"""Padded delimited series files (tab-separated, header line first).
-
-Spark's CSV reader only flags lines with the wrong number of fields when it
-parses every column, and refuses queries that read the corrupt-record column
-alone.  `parse_delimited` therefore declares the full string schema plus the
-corrupt-record column, and `load_series_files` writes that full parse to a
-table once; clean rows, malformed lines and per-file counts are all read
-from it, so column pruning can never hide a malformed line.
+"""Padded delimited series files, each read by its own header line.
+
+Files of one load may differ in the order and number of their columns.  The
+lines are stored once with the file they came from; headers, rows, malformed
+lines and counts are all derived from that table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almanac.functions import text as T
 
-CORRUPT = "_corrupt_record"
-# Columns every series file must provide (after stripping header padding).
-REQUIRED_COLUMNS = ["value"]
-SERIES_COLUMNS = ["series_id", "year", "period", "value", "footnote_codes"]
+# The column that every series file must have.
+VALUE = "value"
+
+
+def _split(line: str, sep: str) -> Column:
+    return F.split(line, f"\\Q{sep}\\E", -1)
 
 
-def header_names(spark: SparkSession, paths: Sequence[str] | str, sep: str = "\t") -> list[str]:
-    """Column names from the header line, stripped of surrounding white space.
+def read_headers(lines: DataFrame, sep: str) -> DataFrame:
+    """Each file's column names, stripped of white space, and where its header is.
 
-    Raises when a path is missing, when two names collide after stripping or
-    when a required column is absent.
+    Raises when two names of a file are equal or its value column is missing.
     """
-    raw = spark.read.option("header", True).option("sep", sep).option("quote", "\u0000") \
-        .csv(paths).columns
-    names = [n.strip() for n in raw]
-    if len(set(names)) != len(names):
-        raise ValueError(f"column names collide after stripping white space: {raw}")
-    missing = [c for c in REQUIRED_COLUMNS if c not in names]
-    if missing:
-        raise ValueError(f"missing column(s) {missing}; found {names}")
-    return names
-
-
-def parse_delimited(spark: SparkSession, paths: Sequence[str] | str, names: Sequence[str],
-                    sep: str = "\t") -> DataFrame:
-    """Every data line of every file: the named string fields, the raw line
-    when its field count is wrong (`_corrupt_record`) and the file path."""
-    schema = ", ".join(f"`_c{i}` string" for i in range(len(names))) + f", `{CORRUPT}` string"
-    df = (spark.read.schema(schema)
-          .option("header", True).option("enforceSchema", True)
-          .option("sep", sep).option("quote", "\u0000")
-          .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-          .csv(paths))
-    cols = [F.col(f"_c{i}").alias(n) for i, n in enumerate(names)]
-    return df.select(*cols, CORRUPT, F.col("_metadata.file_path").alias("file_path"))
-
-
-def clean_series_rows(parsed: DataFrame) -> DataFrame:
-    """Well-formed lines as typed rows: fields trimmed of U+0020 (an empty field
-    was already null), value a decimal number or null, other fields text."""
-    good = parsed.filter(F.col(CORRUPT).isNull())
-    cols = []
-    for c in parsed.columns:
-        if c in (CORRUPT, "file_path"):
-            continue
-        trimmed = T.strip_spaces(F.col(f"`{c}`"))
-        cols.append((T.double_value(trimmed) if c == "value" else trimmed).alias(c))
-    return good.select(*cols)
-
-
-def _same_path(c):
-    """One spelling per local path: `file:/x`, `file:///x` and `/x` agree."""
-    return F.regexp_replace(F.col(c), "^file:/+", "/")
-
-
-def load_series_files(spark: SparkSession, paths: Sequence[str] | str, out_dir: str,
-                      sep: str = "\t") -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Parse the files once into `out_dir` and return (rows, malformed, profile).
-
-    * rows: one typed row per well-formed line, repeats kept.
-    * malformed: (file_path, line) for lines with the wrong field count.
-    * profile: (file_path, n_rows, n_corrupt) per input file, empty files
-      included with zero counts.
+    first = F.min(F.struct("at", "line")).alias("first")
+    stripped = F.transform(_split("first.line", sep), lambda n: F.regexp_replace(n, r"\A\s+|\s+\z", ""))
+    headers = (lines.where("first_block").groupBy("file_path").agg(first)
+               .select("file_path", F.col("first.at").alias("header_at"), stripped.alias("names")))
+    unfit = headers.where((F.size(F.array_distinct("names")) < F.size("names"))
+                          | ~F.array_contains("names", VALUE)).first()
+    if unfit:
+        raise ValueError(f"{unfit.file_path} needs one column {VALUE!r} and no name twice; found {unfit.names}")
+    return headers
+
+
+def _cleaned(field: Column, name: str, on_bad_value: str) -> Column:
+    """An empty field is null; others lose their padding, and a value becomes a number."""
+    text = T.strip_spaces(T.empty_to_null(field))
+    if name != VALUE:
+        return text
+    if on_bad_value == "raise":
+        text = F.when(T.is_unparseable(text), F.raise_error(F.concat(F.lit("not a number: "), text)).cast("string")
+                      ).otherwise(text)
+    return T.double_value(text)
+
+
+def load_series_files(spark: SparkSession, paths: Sequence[str] | str, out_dir: str, sep: str = "\t",
+                      file_col: str | None = None, on_bad_value: str = "null"
+                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Store the files' lines under `out_dir` and return (rows, malformed, profile).
+
+    * rows: one typed row per line with as many fields as its file's header,
+      repeats kept, with the columns of all files; a column that a file lacks is
+      null.  `file_col` names an extra column for the file's path.
+    * malformed: (file_path, line) for lines with another number of fields.
+    * profile: (file_path, n_rows, n_corrupt) per file with a header.  Spark
+      passes over files of zero bytes, so they do not appear.
+
+    A value that is not a number is null, or an error if `on_bad_value` is "raise".
     """
-    names = header_names(spark, paths, sep)
-    parsed_path = f"{out_dir}/parsed"
-    parse_delimited(spark, paths, names, sep).write.mode("overwrite").parquet(parsed_path)
-    parsed = spark.read.parquet(parsed_path)
-    rows = clean_series_rows(parsed)
-    malformed = parsed.filter(F.col(CORRUPT).isNotNull()) \
-        .select("file_path", F.col(CORRUPT).alias("line"))
-    counts = (parsed.groupBy("file_path")
-              .agg(F.count(F.lit(1)).alias("n_rows"),
-                   F.count(CORRUPT).alias("n_corrupt")))
-    files = spark.createDataFrame([(f,) for f in spark.read.text(paths).inputFiles()],
-                                  "file_path string")
-    files = files.select(_same_path("file_path").alias("file_path"))
-    counts = counts.select(_same_path("file_path").alias("file_path"), "n_rows", "n_corrupt")
-    profile = (files.join(counts, "file_path", "left")
-               .select("file_path", F.coalesce("n_rows", F.lit(0)).alias("n_rows"),
-                       F.coalesce("n_corrupt", F.lit(0)).alias("n_corrupt")))
+    (spark.read.text(paths)
+     .select(F.col("_metadata.file_path").alias("file_path"),
+             (F.col("_metadata.file_block_start") == 0).alias("first_block"),
+             F.monotonically_increasing_id().alias("at"), F.col("value").alias("line"))
+     .write.mode("overwrite").parquet(f"{out_dir}/lines"))
+    lines = spark.read.parquet(f"{out_dir}/lines")
+    headers = read_headers(lines, sep)
+    # One row per distinct column name: as many as the result has columns.
+    names = [r.name for r in headers.select(F.posexplode("names").alias("place", "name"))
+             .groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name").collect()]
+    parsed = (lines.join(headers, "file_path").where("at <> header_at")
+              .select("file_path", "line", "names", _split("line", sep).alias("fields"))
+              .withColumn("whole", F.size("fields") == F.size("names")))
+    columns = [_cleaned(F.get("fields", F.array_position("names", F.lit(n)).cast("int") - 1), n, on_bad_value).alias(n)
+               for n in names]
+    rows = parsed.where("whole").select(*columns, *([F.col("file_path").alias(file_col)] if file_col else []))
+    malformed = parsed.where("not whole").select("file_path", "line")
+    counts = parsed.groupBy("file_path").agg(F.count("*").alias("n_rows"), F.count_if(~F.col("whole")).alias("n_corrupt"))
+    profile = headers.select("file_path").join(counts, "file_path", "left").na.fill(0, ["n_rows", "n_corrupt"])
     return rows, malformed, profile

@@ -40,7 +40,8 @@ def _get(url: str, headers: dict, timeout: float) -> tuple[int | None, bytes | N
         return None, None, f"{type(exc).__name__}: {exc}"
 
 
-def _spread(df: DataFrame, url_col: str, max_per_host: int) -> DataFrame:
+def spread_by_host(df: DataFrame, url_col: str, max_per_host: int) -> DataFrame:
+    """Deal rows out so that at most `max_per_host` tasks serve one host."""
     host = F.regexp_extract(F.col(url_col), r"^[a-zA-Z][a-zA-Z0-9+.-]*://([^/?#]*)", 1)
     return df.repartition(host, F.pmod(F.xxhash64(url_col), F.lit(max_per_host)))
 
@@ -62,7 +63,7 @@ def fetch_urls(df: DataFrame, url_col: str = "url", headers: dict | None = None,
             yield pd.DataFrame(out, columns=["url", "http_status", "content", "error",
                                              "fetched_at"])
 
-    return _spread(df.select(url_col), url_col, max_per_host).mapInPandas(run, FETCH_SCHEMA)
+    return spread_by_host(df.select(url_col), url_col, max_per_host).mapInPandas(run, FETCH_SCHEMA)
 
 
 def download_to(df: DataFrame, landing_root: str, headers: dict | None = None,
@@ -96,7 +97,7 @@ def download_to(df: DataFrame, landing_root: str, headers: dict | None = None,
                                              "effect", "error"])
 
     src = df.select("dest", "name", "url")
-    return _spread(src, "url", max_per_host).mapInPandas(run, DOWNLOAD_SCHEMA)
+    return spread_by_host(src, "url", max_per_host).mapInPandas(run, DOWNLOAD_SCHEMA)
 
 
 def list_landed(dests: DataFrame, landing_root: str) -> DataFrame:

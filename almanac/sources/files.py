@@ -11,17 +11,29 @@ skips them.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 
 
+def local_path(path: str) -> str:
+    """`path` without a leading `file:`; other schemes are refused, as a plain
+    write would end up on the disk of one machine."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]*://", path):
+        raise ValueError(f"files are written to folders that every machine has mounted, not to {path}")
+    return path
+
+
 def safe_join(folder: str, name: str) -> str | None:
-    """Path of `name` directly inside `folder`, or None if `name` would leave it."""
-    if not name or name in (".", "..") or "/" in name or "\\" in name or "\0" in name:
+    """Path of `name` directly inside `folder`, or None if either leads elsewhere."""
+    if ".." in folder.split("/") or not name or name in (".", "..") or "/" in name or "\\" in name or "\0" in name:
         return None
     return os.path.join(folder, name)
 
 
 def write_atomic(path: str, data: bytes) -> None:
+    path = local_path(path)
     folder = os.path.dirname(path)
     os.makedirs(folder, exist_ok=True)
     fd, tmp = tempfile.mkstemp(prefix=".part-", dir=folder)
@@ -38,7 +50,7 @@ def write_atomic(path: str, data: bytes) -> None:
 def write_if_changed(path: str, data: bytes) -> str:
     """Write `data` unless the file already holds it; returns the outcome."""
     try:
-        with open(path, "rb") as fh:
+        with open(local_path(path), "rb") as fh:
             if fh.read() == data:
                 return "unchanged"
     except FileNotFoundError:
@@ -67,7 +79,7 @@ def list_folder(folder: str) -> list[tuple[str, int]]:
     """Every regular file directly inside `folder` with its size, hidden and
     empty ones included; a missing folder is empty."""
     try:
-        entries = list(os.scandir(folder))
+        entries = list(os.scandir(local_path(folder)))
     except FileNotFoundError:
         return []
     out = []

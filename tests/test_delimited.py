@@ -55,3 +55,24 @@ def test_dotted_and_colliding_names(spark, tmp_dir):
     write(src2, "a.tsv", "value\t value \n" + "1\t2\n")
     with pytest.raises(ValueError):
         load_series_files(spark, src2, os.path.join(tmp_dir, "o2"))
+
+
+def test_each_file_is_read_by_its_own_header(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "mixed")
+    write(src, "a.tsv", "series_id\tvalue \tyear\n" + "A\t 1.5\t2014\n" + "\t\t\n")
+    write(src, "b.tsv", "  value\tseries_id\n" + "2\tB\n" + "\n")
+    write(src, "c.tsv", "")
+    rows, bad, profile = load_series_files(spark, src, os.path.join(tmp_dir, "o"))
+    got = sorted((tuple(r) for r in rows.select("series_id", "value", "year").collect()), key=str)
+    assert got == sorted([("A", 1.5, "2014"), (None, None, None), ("B", 2.0, None)], key=str)
+    assert [r.line for r in bad.collect()] == [""]
+    assert {os.path.basename(r.file_path): (r.n_rows, r.n_corrupt) for r in profile.collect()} == {
+        "a.tsv": (2, 0), "b.tsv": (2, 1)}
+
+
+def test_a_bad_value_is_an_error_on_request(spark, tmp_dir):
+    src = os.path.join(tmp_dir, "bad")
+    write(src, "a.tsv", "series_id\tvalue\nA\t-\n")
+    rows, _, _ = load_series_files(spark, src, os.path.join(tmp_dir, "o"), on_bad_value="raise")
+    with pytest.raises(Exception, match="not a number"):
+        rows.collect()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from almanac.plans import api, mirror, quality, sentiment, series, store
+from almanac.plans import api, figures, mirror, quality, sentiment, series, store
 from tests.helpers import duck, rows_of
 
 CASES = [
@@ -26,6 +26,9 @@ CASES = [
     (store.write_clean_observations_job, store.CLEAN_OBSERVATIONS_TABLE_SQL),
     (store.drop_repeated_lines_job, store.DISTINCT_LINES_SQL),
     (store.clean_series_catalog_job, store.CLEAN_CATALOG_SQL),
+    (figures.revision_sizes_job, figures.REVISION_SIZES_SQL),
+    (figures.annual_average_check_job, figures.ANNUAL_AVERAGE_CHECK_SQL),
+    (figures.labelled_figures_job, figures.LABELLED_FIGURES_SQL),
     (mirror.landed_inventory_summary_job, mirror.LANDED_INVENTORY_SUMMARY_SQL),
     (mirror.remote_fetch_status_job, mirror.REMOTE_FETCH_STATUS_SQL),
     (sentiment.text_input_profile_job, sentiment.TEXT_INPUT_PROFILE_SQL),
