@@ -34,6 +34,7 @@ END_ID = 2
 BLOCK = 16_384  # pieces packed together
 ISLANDS, ROUNDS = 2, 2
 POPULATION, GENERATIONS = 4, 6
+MOST_TASKS = 10_000
 KNOWN_PARTS = 1_000_000
 
 # Byte-level BPE never merges across these parts of a text, so each part's ids
@@ -214,7 +215,9 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """
     blocks = ceil(pieces.count() / BLOCK) or 1
     dealt = (pieces.select("uid", "length", F.pmod(F.xxhash64("uid"), F.lit(blocks)).alias("block"))
-             .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1)))))
+             .withColumn("island", F.explode(F.sequence(F.lit(0), F.lit(ISLANDS - 1))))
+             # Few bytes but much work: adaptive execution would put all islands into one task.
+             .repartition(min(blocks * ISLANDS, MOST_TASKS), "block", "island"))
     best = written(dealt.groupBy("block", "island").applyInArrow(_island(capacity, 0), SOLUTION), "islands")
     for round_number in range(1, ROUNDS):
         # The best solution of each island also goes to the next one.
