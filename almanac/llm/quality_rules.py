@@ -1,13 +1,13 @@
 """Quality rules whose cutoffs come with a guarantee.
 
 Each rule rejects documents in which a share, say of symbols, is too high.  How
-high is decided per language on labelled documents: a cutoff may only be used if
-an exact binomial test shows that it rejects few good documents.
+high is decided per language on labelled documents: cutoffs may only be used if
+an exact binomial test shows that together they reject few good documents.
 """
 
 from __future__ import annotations
 
-from math import exp, lgamma, log
+from math import comb, exp, lgamma, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ RULES = {
 # Cutoffs tried for every rule, from the mildest down.
 CUTOFFS = [0.5, 0.4, 0.3, 0.25, 0.2, 0.17, 0.15, 0.13, 0.12, 0.11, 0.1, 0.09, 0.08, 0.07, 0.06, 0.05,
            0.04, 0.03, 0.02, 0.01]
+# The order in which cutoffs are lowered.  Symbols tell most of junk.  Prose of many languages
+# has words of under 7 letters on average, so that up to there long words cost little.
+STEPS = [*(("symbols", c) for c in CUTOFFS), *(("long words", c) for c in CUTOFFS if c >= 0.07),
+         *((rule, c) for c in CUTOFFS for rule in ("repeated words", "repeated lines")),
+         *(("long words", c) for c in CUTOFFS if c < 0.07)]
 
 
 def _runs(hashes: str) -> Column:
@@ -87,26 +92,50 @@ def few_rejected(rejected: int, tested: int, risk: float) -> float:
                    + k * log(risk) + (tested - k) * log(1 - risk)) for k in range(rejected + 1))
 
 
+def _level(error: float, refused: int) -> float:
+    """Chance of a false pass that a test may have after `refused` steps were refused.
+
+    Which steps were refused decides what is tested next.  No refusal gets nine
+    tenths of `error`, each further one a tenth of the part before, shared by all
+    the ways in which that many steps can be refused.
+    """
+    return error * 0.9 * 0.1 ** refused / comb(len(STEPS), refused)
+
+
 def choose_cutoffs(good: DataFrame, risk: float, error: float) -> dict:
     """Cutoffs per stratum and rule, from the features of documents known to be good.
 
     With probability 1 - `error`, all cutoffs chosen reject together at most a
-    share `risk` of the good documents of any stratum.  The risk is divided
-    among the rules, and the error among all pairs of rule and stratum.  Within
-    a pair, cutoffs are tested from the mildest on, up to the first that fails, so
-    their number costs nothing.  Where labels are too few to prove anything, the
-    rule is not used.
+    share `risk` of the good documents of any stratum.  Cutoffs are lowered in the
+    order of `STEPS`, and each step tests what all of them reject together, so that
+    every test has the whole risk.  A step is refused, and its rule lowered no
+    further, if the test fails or the rule alone rejects more than its part of the
+    risk.  Steps that pass cost nothing, as each rejects all that the one before
+    it does; refused ones make later tests stricter.  Where labels are too few to
+    prove anything, no rule is used.
     """
-    counts = good.groupBy("stratum").agg(F.count("*").alias("n"), *(
-        F.sum((F.expr(rule) > cutoff).cast("long")).alias(f"{name} {cutoff}")
-        for name, rule in RULES.items() for cutoff in CUTOFFS)).collect()
+    # For each rule, how many of the cutoffs a document stays within, from the mildest on.
+    cutoffs = ", ".join(f"{c}D" for c in CUTOFFS)
+    within = [F.expr(f"size(filter(array({cutoffs}), c -> {share} <= c))").alias(rule) for rule, share in RULES.items()]
+    strata = {}
+    for row in good.select("stratum", *within).groupBy("stratum", *RULES).count().collect():
+        strata.setdefault(row.stratum, []).append(row)
     chosen = {}
-    for row in counts:
-        for name in RULES:
-            for cutoff in CUTOFFS:
-                if few_rejected(row[f"{name} {cutoff}"] or 0, row.n, risk / len(RULES)) > error / len(RULES) / len(counts):
-                    break
-                chosen.setdefault(row.stratum, {})[name] = cutoff
+    for stratum, kept in strata.items():
+        every, refused = kept, set()
+        total = sum(r["count"] for r in every)
+        for rule, cutoff in STEPS:
+            if rule in refused:
+                continue
+            k = CUTOFFS.index(cutoff)
+            left = [r for r in kept if r[rule] > k]
+            alone = sum(r["count"] for r in every if r[rule] <= k)
+            if alone > total * risk / len(RULES) or few_rejected(
+                    total - sum(r["count"] for r in left), total, risk) > _level(error / len(strata), len(refused)):
+                refused.add(rule)
+                continue
+            kept = left
+            chosen.setdefault(stratum, {})[rule] = cutoff
     return chosen
 
 

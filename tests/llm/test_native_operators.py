@@ -134,3 +134,20 @@ def test_cutoffs_reject_few_good_documents(spark):
     strict = quality_rules.choose_cutoffs(good, risk=0.002, error=0.05)
     assert strict["en"]["symbols"] == 0.3
     assert quality_rules.few_rejected(0, 10, 0.5) == pytest.approx(0.5 ** 10)
+
+
+def test_a_few_hundred_labels_switch_rules_on(spark):
+    prose = "the quick brown fox jumps over one lazy dog and then some {}"
+    rows = [(i, prose.format(i), "abcd"[i % 4]) for i in range(1200)]
+    rows += [(2000 + i, prose.format(f"{i} ### $$$ ||| %%%"), "abcd"[i % 4]) for i in range(40)] + [(3000, "", "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r.doc_id: r.kept for r in quality_rules.judge(docs, docs.where("doc_id < 1200").select("doc_id")).collect()}
+    assert {i for i, k in kept.items() if k} == set(range(1200))
+
+
+def test_a_refused_rule_leaves_the_others_in_use(spark):
+    # All good documents have a tenth of symbols, and none repeats a line.
+    good = spark.range(1500).selectExpr("'en' stratum", "10D n_symbols", "0D n_repeat_words", "0D n_dup_lines",
+                                        "100D word_chars", "20D n_lines", "20D n_words")
+    cutoffs = quality_rules.choose_cutoffs(good, risk=0.02, error=0.05)["en"]
+    assert cutoffs == {"symbols": 0.1, "repeated words": 0.01, "repeated lines": 0.01, "long words": 0.05}
