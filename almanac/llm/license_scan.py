@@ -8,6 +8,7 @@ if words were added or left out.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,16 +23,49 @@ from almanac.sources.tables import read_table
 GRAM = 2
 # Phrases that count wherever their words stand together.
 PHRASES = {"cc by": "cc-by", "general public license": "gpl", "all rights reserved": "reserved"}
-# Notices that count if most of their words are there; at most 65 words each.
+# Notices that count if most of their word pairs are there, and all with a word marked by *,
+# which tells a licence from its relatives.  Whole licence texts can be notices too.
 NOTICES = {
-    "licensed under the apache license version 2 0": "apache-2.0",
+    "licensed under the apache license version 2* 0": "apache-2.0",
+    "under the apache license 2* 0": "apache-2.0",
+    "under the apache license v2* 0": "apache-2.0",
+    "under the apache 2* 0 license": "apache-2.0",
+    "under apache 2* 0": "apache-2.0",
+    "license identifier apache 2* 0": "apache-2.0",
     "released under the mit license": "mit",
+    "under the mit license": "mit",
+    "under mit license": "mit",
+    "the mit license mit": "mit",
+    "license identifier mit": "mit",
     "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
-    "licensed under the gnu general public license version 3": "gpl-3.0",
-    "licensed under cc by nc 4 0": "cc-by-nc-4.0",
-    "licensed under cc by sa 4 0": "cc-by-sa-4.0",
+    "under the bsd license": "bsd",
+    "under a bsd style license": "bsd",
+    "under the bsd 2 clause": "bsd",
+    "under the bsd 3 clause": "bsd",
+    "under the 2 clause bsd license": "bsd",
+    "under the 3 clause bsd license": "bsd",
+    "license identifier bsd": "bsd",
+    "licensed under the gnu general* public license version 3*": "gpl-3.0",
+    "under the gnu general* public license v3*": "gpl-3.0",
+    "under the gnu general* public license 3* 0": "gpl-3.0",
+    "under the terms of the gnu general* public license version 3*": "gpl-3.0",
+    "under the terms of the gnu general* public license as published by the free software foundation "
+    "either version 3* of the license": "gpl-3.0",
+    "under the gnu gpl v3": "gpl-3.0",
+    "under the gpl v3": "gpl-3.0",
+    "under the gplv3": "gpl-3.0",
+    "license identifier gpl 3* 0": "gpl-3.0",
+    "licensed under cc by nc* 4* 0": "cc-by-nc-4.0",
+    "under a creative commons attribution noncommercial* 4* 0 international license": "cc-by-nc-4.0",
+    "license identifier cc by nc* 4* 0": "cc-by-nc-4.0",
+    "licensed under cc by sa* 4* 0": "cc-by-sa-4.0",
+    "under a creative commons attribution sharealike* 4* 0 international license": "cc-by-sa-4.0",
+    "license identifier cc by sa* 4* 0": "cc-by-sa-4.0",
     "this work is dedicated to the public domain": "public-domain",
+    "dedicated to the public domain": "public-domain",
+    "released into the public domain": "public-domain",
+    "work is in the public domain": "public-domain",
 }
 COVERAGE = 0.8
 SLACK = 3
@@ -59,12 +93,15 @@ def _grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _template_grams(phrases: dict[str, str], notices: dict[str, str]) -> list[tuple]:
-    rows = [(DOCUMENT, None, None, None, None, None)]
+    rows = [(DOCUMENT, *[None] * 7)]
     for k, (text, label) in enumerate([*phrases.items(), *notices.items()]):
         grams = windows(word_hashes(pa.array([text]))[0], GRAM)
-        if not 0 < len(grams) <= 64:
-            raise ValueError(f"a template needs 2 to 65 words: {text}")
-        rows += [(int(g), k, label, k < len(phrases), i, len(grams)) for i, g in enumerate(grams.view(np.int64))]
+        if not len(grams):
+            raise ValueError(f"a template needs 2 words or more: {text}")
+        marked = [bool(star) for star in re.findall(r"[0-9A-Za-z\x80-\U0010FFFF]+(\*?)", text)]
+        needed = [any(marked[i:i + GRAM]) for i in range(len(grams))]
+        rows += [(int(g), k, label, k < len(phrases), i, len(grams), needed[i], sum(needed))
+                 for i, g in enumerate(grams.view(np.int64))]
     return rows
 
 
@@ -85,25 +122,34 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES, notices: d
                          F.col(text_col).alias("text"))
              .mapInArrow(_grams, "row long, id long, place long, gram long"))
     templates = spark.createDataFrame(_template_grams(phrases, notices), (
-        "gram long, template int, label string, exact boolean, position int, grams int"))
+        "gram long, template int, label string, exact boolean, position int, grams int, needed boolean, n_needed int"))
     hits = grams.join(F.broadcast(templates), "gram")  # as many rows as the templates have words
     return hits.where("template is null").select("row", F.col("id").alias(id_col), F.col("place").alias("n_words")), \
         _spans(hits.where("template is not null"))
 
 
 def _spans(hits: DataFrame) -> DataFrame:
-    """Verified places, from hits on template positions."""
+    """Verified places, from hits on template positions.
+
+    Positions found are bits, 64 to a row, so that templates can have any length.
+    """
+    template = ["row", "template", "label", "exact", "grams", "n_needed"]
+    bit = F.expr("shiftleft(1L, position % 64)")
     diagonals = (hits.withColumn("start", F.col("place") - F.col("position"))
-                 .groupBy("row", "template", "label", "exact", "grams", "start")
-                 .agg(F.bit_or(F.expr("shiftleft(1L, position)")).alias("found")))
-    in_order = Window.partitionBy("row", "template").orderBy("start")
-    apart = F.coalesce(F.col("start") - F.lag("start").over(in_order) > SLACK, F.lit(True)) | F.col("exact")
+                 .groupBy(*template, "start", F.expr("position div 64").alias("part"))
+                 .agg(F.bit_or(bit).alias("found"), F.bit_or(F.when(F.col("needed"), bit).otherwise(0)).alias("needed")))
+    in_order = Window.partitionBy("row", "template").orderBy("start", "part")
+    step = F.col("start") - F.lag("start").over(in_order)
+    apart = F.coalesce(step > F.when(F.col("exact"), 0).otherwise(SLACK), F.lit(True))
     spans = (diagonals.withColumn("apart", apart.cast("int"))
              .withColumn("span", F.sum("apart").over(in_order))
-             .groupBy("row", "template", "label", "exact", "grams", "span")
-             .agg(F.min("start").alias("start"), F.bit_or("found").alias("found"))
-             .withColumn("coverage", F.bit_count("found") / F.col("grams")))
-    return spans.where(F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE)).select(
+             .groupBy(*template, "span", "part")
+             .agg(F.min("start").alias("start"), F.bit_or("found").alias("found"), F.bit_or("needed").alias("needed"))
+             .groupBy(*template, "span")
+             .agg(F.min("start").alias("start"), F.sum(F.bit_count("needed")).alias("needed"),
+                  (F.sum(F.bit_count("found")) / F.col("grams")).alias("coverage")))
+    enough = F.col("coverage") >= F.when(F.col("exact"), 1.0).otherwise(COVERAGE)
+    return spans.where(enough & (F.col("needed") == F.col("n_needed"))).select(
         "row", "label", "exact", F.greatest("start", F.lit(0)).alias("start"), "coverage")
 
 

@@ -164,3 +164,27 @@ def test_phrases_are_counted_as_by_a_plain_search(spark, sf01, odd):
     assert Counter((r.doc_id, r.n_words, r.n_base, r.first_word, r.last_word, r.base_labels) for r in got) == want
     text = "Foo. Licensed under the very Apache License, Version 2.0 bar"  # a word was added
     assert license_scan.license_report(spark.createDataFrame([(1, text)], "doc_id long, text string")).first().labels == "apache-2.0"
+
+
+def test_common_wordings_of_notices_are_told_apart(spark):
+    texts = {"Licensed under the MIT License": "mit", "Licensed under the Apache License 2.0": "apache-2.0",
+             "Licensed under the GNU General Public License v3": "gpl-3.0", "SPDX-License-Identifier: GPL-3.0-only": "gpl-3.0",
+             "Licensed under the GNU General Public License, version 2": "", "Licensed under CC BY-NC-SA 4.0": "",
+             "Licensed under the GNU Lesser General Public License, version 3": "",
+             "available under a Creative Commons Attribution-ShareAlike 4.0 International License": "cc-by-sa-4.0",
+             "It is under the BSD 3-Clause License": "bsd", "released into the public domain": "public-domain"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = license_scan.license_report(docs).collect()
+    got = {r.doc_id: ",".join(x for x in r.labels.split(",") if x not in license_scan.PHRASES.values()) for r in rows}
+    assert got == dict(enumerate(texts.values()))
+
+
+def test_whole_licence_texts_can_be_templates(spark):
+    words = [f"term{i}" for i in range(300)]
+    short, other = words[:150] + words[152:], words[:200]  # two words left out; a third missing
+    docs = spark.createDataFrame([(1, " ".join(["intro", *short])), (2, " ".join(other)), (3, " ".join(words))],
+                                 "doc_id long, text string")
+    text = " ".join(words)
+    every, found = license_scan.scan_licenses(docs, phrases={text: "all"}, notices={text: "most"})
+    got = every.join(found, "row").select("doc_id", "label", "coverage").collect()
+    assert sorted(map(tuple, got)) == [(1, "most", 296 / 299), (3, "all", 1.0), (3, "most", 1.0)]
