@@ -1,8 +1,8 @@
 """Web archives: writing pages as WARC records, and reading damaged files.
 
-Every record is a gzip member of its own.  A reader can thus go on after damage:
-it looks for the next place where a member, or in plain files a version line,
-begins, and reports the bytes that it had to leave out.
+Every record is written as a gzip member of its own.  A reader can thus go on after
+damage: it looks for the next place where a member, or in plain files and inside
+members a version line, begins, and reports what it had to leave out.
 """
 
 from __future__ import annotations
@@ -68,16 +68,28 @@ def _parsed(data: bytes, at: int) -> tuple[Record | None, int, str]:
 
 
 def _unzipped(data: bytes, at: int, step: int = 1 << 16) -> tuple[bytes, int, str]:
-    """Content of the gzip member at `at`, where it ends, and what is wrong with it."""
+    """Content of the gzip member at `at`, where it ends, and what is wrong with it.
+
+    A damaged member gives what can be unpacked before the break.
+    """
     unzip, parts, end = zlib.decompressobj(31), [], at
     try:
         while not unzip.eof and end < len(data):
             parts.append(unzip.decompress(data[end:end + step]))
             end += step
     except zlib.error:
-        return b"", at, "broken member"
+        # The step that failed gave nothing: take it again byte by byte.
+        unzip = zlib.decompressobj(31)
+        for k in range(at, end, step):
+            unzip.decompress(data[k:k + step])
+        try:
+            while True:
+                parts.append(unzip.decompress(data[end:end + 1]))
+                end += 1
+        except zlib.error:
+            return b"".join(parts), end, "broken member"
     if not unzip.eof:
-        return b"", at, "member does not end"
+        return b"".join(parts), len(data), "member does not end"
     return b"".join(parts), min(end, len(data)) - len(unzip.unused_data), ""
 
 
@@ -85,36 +97,54 @@ def digest(data: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(data).digest()).decode()
 
 
+def _unpacked_records(inside: bytes) -> tuple[list[Record], str]:
+    """The sound records in a member's content, and the first thing wrong there."""
+    found, at, first_fault = [], 0, ""
+    while at < len(inside):
+        record, end, fault = _parsed(inside, at)
+        if record:
+            found.append(record)
+            at = end
+        else:
+            first_fault = first_fault or fault
+            line = VERSION.search(inside, at + 1)
+            at = line.start() if line else len(inside)
+    return found, first_fault
+
+
 def read_records(data: bytes) -> Iterator[Record]:
     """All sound records of a file, and a gap for every stretch between them.
 
     Plain and compressed records may alternate.  Where a check fails, reading
-    resumes at the next place that begins a sound member or record.
+    resumes at the next place that begins a sound member or record.  Records of
+    one member share its offset and length; what is damaged beside them is a gap
+    of length 0 at the same offset.
     """
     at, bad_from, why = 0, None, ""
     while at < len(data):
-        found, end, fault = [], at, ""
         if data.startswith(MEMBER, at):
-            inside, end, fault = _unzipped(data, at)
-            place = 0
-            while not fault and place < len(inside):
-                record, place, fault = _parsed(inside, place)
-                if record:
-                    found.append(Record(at, end - at, record.headers, record.block))
+            inside, end, broken = _unzipped(data, at)
+            found, fault = _unpacked_records(inside)
+            fault = broken or fault
         else:
-            record, end, fault = _parsed(data, at)
-            found = [record] if record else []
-        if fault:
+            record, end, broken = _parsed(data, at)
+            found, fault = [record] if record else [], broken
+        if broken:
+            # Unpacking may have run on into the next record; a member can also hold its records as plain text.
+            lines = (x.start() for x in VERSION.finditer(data, at + 1) if not found or data[x.start():x.start() + 300] not in inside)
+            end = min((p for p in (data.find(MEMBER, at + 1), next(lines, -1)) if p >= 0), default=len(data))
+        if fault and not found:
             if bad_from is None:
                 bad_from, why = at, fault
-            member, line = data.find(MEMBER, at + 1), VERSION.search(data, at + 1)
-            places = [p for p in (member, line.start() if line else -1) if p >= 0]
-            at = min(places, default=len(data))
+            at = end
             continue
         if bad_from is not None:
             yield Record(bad_from, at - bad_from, gap=why)
             bad_from = None
-        yield from found
+        for record in found:
+            yield Record(at, end - at, record.headers, record.block)
+        if fault:
+            yield Record(at, 0, gap=fault)
         at = end
     if bad_from is not None:
         yield Record(bad_from, len(data) - bad_from, gap=why)

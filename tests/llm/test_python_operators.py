@@ -118,13 +118,39 @@ def test_archives_are_read_back_and_salvaged(spark, tmp_dir):
     broken[len(records[0]) + 40] ^= 0xFF  # damage inside the second record
     del broken[-5:]
     found = list(warc.read_records(bytes(broken)))
-    assert [r.block[-6:] for r in found if not r.gap] == [f"page {i}".encode() for i in (0, 2, 3, 4)]
+    assert [r.block[-6:] for r in found if not r.gap] == [f"page {i}".encode() for i in (0, 2, 3, 4, 5)]
     assert sum(r.length for r in found) == len(broken) and sum(bool(r.gap) for r in found) == 2
     plain = b"".join(zlib.decompress(r, 31) for r in records)
     hurt = plain.replace(b"page 3", b"page X")
     assert [r.block[-6:] for r in warc.read_records(b"junk" + hurt) if not r.gap] == [b"page %d" % i for i in (0, 1, 2, 4, 5)]
 
 
+def test_damaged_members_give_their_sound_records():
+    records = [warc.page_record({"page_id": i, "url": "u", "html": f"page {i} {random.Random(i).randbytes(3000).hex()}",
+                                 "refers_to": None, "date": "d"}) for i in range(60)]
+    plain = b"".join(zlib.decompress(r, 31) for r in records)
+
+    def pages(data):
+        return [int(re.search(rb"\r\n\r\npage (\d+)", r.block)[1]) for r in warc.read_records(data) if not r.gap]
+
+    def packed(data):
+        pack = zlib.compressobj(6, zlib.DEFLATED, 31)
+        return pack.compress(data) + pack.flush()
+
+    wrong = packed(plain.replace(b"page 3 ", b"page X "))  # made-up damage: one wrong digest
+    assert pages(wrong) == [i for i in range(60) if i != 3]
+    assert [r.gap for r in warc.read_records(wrong) if r.gap] == ["wrong digest"]
+    whole = packed(plain)
+    cut = pages(whole[:len(whole) // 2] + records[59])  # made-up damage: the end is missing, another member follows
+    assert cut == [*range(len(cut) - 1), 59] and len(cut) >= 29
+    assert pages(whole[:len(whole) // 2] + zlib.decompress(records[59], 31)) == cut
+    stored = zlib.compressobj(0, zlib.DEFLATED, 31)
+    assert pages((stored.compress(plain) + stored.flush())[:-5]) == list(range(60))
+    hurt = bytearray(whole)
+    hurt[-6] ^= 0xFF  # made-up damage: a wrong checksum at the end
+    assert pages(bytes(hurt)) == list(range(60))
+
+
 def test_packing_loses_no_token(spark, odd):
     from tokenizers import Tokenizer
 
