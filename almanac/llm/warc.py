@@ -206,9 +206,11 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                         for n, t in (x.split() for x in RECORD_SCHEMA.split(", "))])
 
     def row(path: str, r: Record) -> dict:
-        http, _, payload = r.block.partition(b"\r\n\r\n")
-        said = re.search(rb"(?i)\r\ncontent-length: *(\d{1,18})", http)
         h = r.headers.get
+        http, payload = b"", r.block
+        if re.match(r"(?i)application/http\s*(;|$)", h("content-type", "")):
+            http, _, payload = r.block.partition(b"\r\n\r\n")
+        said = re.search(rb"(?i)\r\ncontent-length: *(\d{1,18})", http)
         return {"path": path, "offset": r.offset, "length": r.length, "gap": r.gap or None, "type": h("warc-type"),
                 "record_id": h("warc-record-id"), "refers_to": h("warc-refers-to"), "url": h("warc-target-uri"),
                 "payload_digest": h("warc-payload-digest"), "http_length": int(said[1]) if said else None,
@@ -229,8 +231,9 @@ def _read_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def read_archive(spark, path: str) -> DataFrame:
     """Records of all WARC files under `path`, and the gaps between them.
 
-    A gap has only its path, offset, length and, in `gap`, the first check that
-    failed.  A file is read by one task and must fit its memory.
+    `payload` is what follows the HTTP head in records of HTTP messages, and the
+    whole block in others.  A gap has only its path, offset, length and, in `gap`,
+    the first check that failed.  A file is read by one task and must fit its memory.
     """
     ship_package(spark)
     return (spark.read.format("binaryFile").load(path).select("path", "content")

@@ -151,6 +151,17 @@ def test_damaged_members_give_their_sound_records():
     assert pages(bytes(hurt)) == list(range(60))
 
 
+def test_blocks_without_an_http_head_are_read_whole(spark, tmp_dir):
+    blocks = {"conversion": ("text/plain", b"first part\r\n\r\nsecond part"), "warcinfo": ("application/warc-fields", b"software: x\r\n"),
+              "response": ("application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nbody")}
+    with open(f"{tmp_dir}/a.warc", "wb") as file:
+        for kind, (content, block) in blocks.items():
+            file.write(f"WARC/1.1\r\nWARC-Type: {kind}\r\nContent-Type: {content}\r\nContent-Length: {len(block)}\r\n\r\n".encode()
+                       + block + b"\r\n\r\n")
+    got = {r.type: (bytes(r.payload), r.http_length) for r in warc.read_archive(spark, tmp_dir).collect()}
+    assert got == {"conversion": (blocks["conversion"][1], None), "warcinfo": (blocks["warcinfo"][1], None), "response": (b"body", 4)}
+
+
 def test_packing_loses_no_token(spark, odd):
     from tokenizers import Tokenizer
 
