@@ -22,8 +22,11 @@ from almanac.sources.tables import read_table
 BUCKETS = 1 << 18  # tokens share scores by hash, which bounds the table of scores
 STEMS = (4, 6)  # bytes; a word's beginning is a token too, which helps with compounds
 MAX_LABELS = 200_000  # labelled documents used at most
-PRIOR = 0.05  # weight of the whole corpus, as a share of each class
-CERTAINTY = 4.0  # standard errors by which scores are drawn towards zero
+PRIORS = (0.002, 0.01, 0.05)  # weight of the whole corpus, as a share of each class
+CERTAINTIES = (0.5, 1.0, 2.0)  # standard errors by which scores are drawn towards zero
+TRIALS = [(prior, certainty) for prior in PRIORS for certainty in CERTAINTIES]
+FOLDS = 3  # parts of the labels; evidence is weighed on one with scores from the others
+MAX_WEIGHED = 15_000  # labelled documents whose evidence is weighed at most
 DRIFT = 1.0  # taken off every word: what a language or topic shifts never adds up to a passage
 THRESHOLD = 0.3
 
@@ -34,31 +37,34 @@ def _buckets(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.stack([mixed(h + np.uint64(k)) >> np.uint64(46) for k, h in enumerate(hashes)]).astype(np.int64), first
 
 
+COUNTS = ["n", *(f"{kind}{fold}" for fold in range(FOLDS) for kind in ("clean", "toxic"))]
+
+
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Tokens per bucket: in all documents, in clean and in toxic ones."""
-    counts = np.zeros((3, BUCKETS), np.int64)
+    """Tokens per bucket: in all documents, and in clean and toxic ones of each fold."""
+    counts = np.zeros((len(COUNTS), BUCKETS), np.int64)
     for chunk in text_chunks(batches, "text"):
         buckets, first = _buckets(chunk.column("text"))
         label = np.repeat(chunk.column("label").fill_null(-1).to_numpy(zero_copy_only=False), np.diff(first))
         counts[0] += np.bincount(buckets.ravel(), minlength=BUCKETS)
-        for k in (0, 1):
+        for k in range(2 * FOLDS):
             counts[1 + k] += np.bincount(buckets[:, label == k].ravel(), minlength=BUCKETS)
     used = np.flatnonzero(counts[0])
     yield pa.RecordBatch.from_arrays([pa.array(used), *(pa.array(c[used]) for c in counts)],
-                                     ["bucket", "n", "clean", "toxic"])
+                                     ["bucket", *COUNTS])
 
 
-def word_scores(n: np.ndarray, clean: np.ndarray, toxic: np.ndarray) -> np.ndarray:
+def word_scores(n: np.ndarray, clean: np.ndarray, toxic: np.ndarray, prior: float, certainty: float) -> np.ndarray:
     """Log-odds of each bucket between toxic and clean text.
 
     The prior is a Dirichlet distribution with the frequencies of the whole
     corpus, so words that the labels say little about score zero.  Scores are
-    lowered by their uncertainty for the same reason.
+    lowered by `certainty` times their standard error for the same reason.
     """
-    prior = PRIOR * (n + 0.5) / (n + 0.5).sum()
+    prior = prior * (n + 0.5) / (n + 0.5).sum()
     t, c = toxic + prior * toxic.sum() + 1e-9, clean + prior * clean.sum() + 1e-9
     odds = np.log(t / t.sum()) - np.log(c / c.sum())
-    error = CERTAINTY * np.sqrt(1 / t + 1 / c)
+    error = certainty * np.sqrt(1 / t + 1 / c)
     return np.sign(odds) * np.maximum(np.abs(odds) - error, 0) - DRIFT
 
 
@@ -145,37 +151,69 @@ def logistic_weights(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.nda
     return w
 
 
+def _loss(facts: np.ndarray, toxic: np.ndarray, fold: np.ndarray) -> float:
+    """Log loss of evidence weighed on the other folds."""
+    loss = 0.0
+    for k in range(FOLDS):
+        rest = fold != k
+        odds = np.clip(facts[~rest] @ logistic_weights(facts[rest], toxic[rest]), -30, 30)
+        loss += np.logaddexp(0, np.where(toxic[~rest] > 0, -odds, odds)).sum()
+    return loss
+
+
 def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> ToxicityModel:
     """Learn from `labels` (id and `toxic`, 0 or 1) and the texts of `docs`.
 
     Word frequencies come from all documents.  Of the labels, at most MAX_LABELS
-    are used, chosen by a hash of the id: two thirds to score words and the rest
-    to weigh evidence.  Labels that are null or name no document do not count.
+    are used to score words, chosen by a hash of the id, and MAX_WEIGHED to weigh
+    evidence.  How much weight the corpus gets and how certain a score has to be is
+    found by cross-validation: few labels call for little of both.  Labels that are null or name no document do not count.
     """
-    ship_package(docs.sparkSession)
+    spark = docs.sparkSession
+    ship_package(spark)
     chosen = (labels.where("toxic in (0, 1)").groupBy(F.col(id_col).alias("id")).agg(F.max("toxic").cast("long").alias("toxic"))
               .withColumn("order", F.xxhash64("id")).orderBy("order").limit(MAX_LABELS)
-              .select("id", "toxic", (F.pmod("order", F.lit(3)) == 0).alias("weigh")))
+              .select("id", "toxic", F.pmod("order", F.lit(FOLDS)).alias("fold")))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     known = texts.join(F.broadcast(chosen), "id", "left")  # MAX_LABELS rows of three numbers
-    counts = (known.select("text", F.when(~F.col("weigh"), F.col("toxic")).alias("label"))
-              .mapInArrow(_count_words, "bucket long, n long, clean long, toxic long")
-              .groupBy("bucket").agg(F.sum("n"), F.sum("clean"), F.sum("toxic")).toArrow())
-    table = np.zeros((3, BUCKETS))
+    counts = (known.select("text", (2 * F.col("fold") + F.col("toxic")).alias("label"))
+              .mapInArrow(_count_words, ", ".join(f"{c} long" for c in ["bucket", *COUNTS]))
+              .groupBy("bucket").agg(*map(F.sum, COUNTS)).toArrow())
+    table = np.zeros((len(COUNTS), BUCKETS))
     table[:, counts.column(0).to_numpy()] = [c.to_numpy() for c in counts.columns[1:]]
-    scores = word_scores(*table)
-    model = ToxicityModel(scores.astype(np.float32), decay_rate(scores, table[1]))
-    weigh = texts.join(F.broadcast(chosen.where("weigh")), "id").select("text", "toxic")
+    n, clean, toxic = table[0], table[1::2], table[2::2]
+
+    def model(trial: tuple[float, float], without: int | None = None) -> ToxicityModel:
+        rest = [k for k in range(FOLDS) if k != without]
+        scores = word_scores(n, clean[rest].sum(axis=0), toxic[rest].sum(axis=0), *trial)
+        return ToxicityModel(scores.astype(np.float32), decay_rate(scores, clean[rest].sum(axis=0)))
+
+    trials = spark.sparkContext.broadcast([[model(t, fold) for t in TRIALS] for fold in range(FOLDS)])
+    facts = [f"{name}{k}" for k in range(len(TRIALS)) for name in "abcd"]
 
     def evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, "text"):
-            facts = model.evidence(chunk.column("text"))[0]
-            yield pa.RecordBatch.from_arrays([chunk.column("toxic"), *map(pa.array, facts.T)], ["y", "a", "b", "c", "d"])
-
-    seen = weigh.mapInArrow(evidence, "y long, a double, b double, c double, d double").toArrow()
+            folds = chunk.column("fold").to_numpy()
+            for fold in np.unique(folds):
+                part = chunk.filter(pa.array(folds == fold))
+                found = np.hstack([trial.evidence(part.column("text"))[0] for trial in trials.value[fold]])
+                yield pa.RecordBatch.from_arrays([part.column("toxic"), part.column("fold"), *map(pa.array, found.T)],
+                                                 ["toxic", "fold", *facts])
+
+    weighed = chosen.orderBy(F.xxhash64("id", F.lit(1))).limit(MAX_WEIGHED)
+    seen = (texts.join(F.broadcast(weighed), "id").select("text", "toxic", "fold")
+            .mapInArrow(evidence, "toxic long, fold long, " + ", ".join(f"{c} double" for c in facts)).toArrow())
+    if not seen.num_rows:
+        known_nothing = model(TRIALS[-1])
+        known_nothing.weights = np.array([-3.0, 0, 0, 0])
+        return known_nothing
     seen = np.stack([c.to_numpy() for c in seen.columns], axis=1)
-    model.weights = logistic_weights(seen[:, 1:], seen[:, 0]) if len(seen) else np.array([-3.0, 0, 0, 0])
-    return model
+    seen = seen[np.lexsort(seen.T)]  # sums do not depend on the order in which tasks end
+    options = [seen[:, 2 + 4 * k:6 + 4 * k] for k in range(len(TRIALS))]
+    best = min(range(len(TRIALS)), key=lambda k: _loss(options[k], seen[:, 0], seen[:, 1]))
+    final = model(TRIALS[best])
+    final.weights = logistic_weights(options[best], seen[:, 0])
+    return final
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
