@@ -63,9 +63,10 @@ def fold_events(events: DataFrame) -> DataFrame:
     messages = steps.groupBy("conv_id", "message").agg(
         F.max(F.when(F.col("kind") == "message", F.col("role"))).alias("role"),
         F.max(F.when(F.col("kind") != "delta", F.col("n"))).alias("since"),
+        F.min(F.when(F.col("kind") != "edit", F.col("n"))).alias("opened"),
         F.sort_array(F.collect_list(step)).alias("steps"))
-    last = F.filter("steps", lambda s: s.n >= F.coalesce("since", F.lit(0)))
-    return messages.where("role is not null or message = 0").select(
+    last = F.filter("steps", lambda s: s.n >= F.greatest("since", "opened"))
+    return messages.where("role is not null or message = 0 and opened is not null").select(
         "conv_id", "message", F.coalesce("role", F.lit("assistant")).alias("role"),
         F.array_join(F.transform(last, lambda s: s.text), "").alias("text"))
 

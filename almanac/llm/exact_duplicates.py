@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almanac.llm.tables import ascii_lower, written
+from almanac.llm.tables import ascii_lower, numbered, written
 from almanac.sources.tables import read_table
 
 
@@ -59,6 +59,11 @@ def copies_ignoring_case(spark, root: str) -> DataFrame:
 
 
 def drop_copies(spark, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of equal texts."""
-    gone = exact_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """Keep the first row of each group of equal texts, with all its columns.
+
+    Rows are told apart by place, so repeated ids and missing ones change nothing.
+    Null and empty texts are equal.  An empty table stays empty.
+    """
+    rows, row = numbered(docs)
+    gone = exact_duplicates(rows, id_col=row).where("not kept").select(row)
+    return rows.join(gone, row, "left_anti").select(docs.columns)

@@ -135,26 +135,21 @@ def build_model(languages: list[str], order: int, nodes: dict[str, np.ndarray])
     `total + kinds` shares aside for bytes it never saw, and what is not kept of it too.
     """
     marked = nodes["run"].astype(np.uint64) | np.uint64(1) << (8 * nodes["size"]).astype(np.uint64)
-    keys, at = np.unique(marked, return_inverse=True)
+    keys = np.unique(np.append(marked, marked >> np.uint64(8)))  # some contexts, as those at a text's start, are no runs
     p = np.zeros((len(keys) + 1, len(languages)))
-    p[at, nodes["language"]] = nodes["n"] / (nodes["total"] + nodes["kinds"])
+    p[np.searchsorted(keys, marked), nodes["language"]] = nodes["n"] / (nodes["total"] + nodes["kinds"])
     model = LanguageModel(languages, order, keys, np.zeros(p.shape, np.float32), np.zeros(p.shape, np.float32))
     size = np.searchsorted(np.uint64(1) << np.arange(8, 64, 8, dtype=np.uint64), keys, "right")
-    if not len(keys):
-        return model
-    context = keys >> np.uint64(8)  # a run's context is the run without its last byte
+    runs = np.flatnonzero(size)
+    parent = model.find(keys >> np.uint64(8))  # a run's context is the run without its last byte
     kept = np.zeros(p.shape)
-    parent = np.where(context == 1, len(keys), model.find(context))  # contexts of no bytes are counted apart
-    np.add.at(kept, parent[size > 1], p[:-1][size > 1])
+    np.add.at(kept, parent[runs], p[runs])
     model.escape[:] = np.where(kept > 0, -np.log2(np.maximum(1 - kept, 1e-9)), 0)
-    model.escape[-1] = 0
-    start = -np.log2(np.maximum(1 - p[:-1][size == 1].sum(axis=0), 1e-9))
     for k in range(1, order + 2):
         rows = np.flatnonzero(size == k)
         seen = p[rows] > 0
-        away = start if k == 1 else model.escape[parent[rows]]
-        shorter = model.bits(keys[rows], k - 1)
-        model.code[rows] = np.where(seen, -np.log2(np.where(seen, p[rows], 1)), away + shorter)
+        longer = model.escape[parent[rows]] + model.bits(keys[rows], k - 1)
+        model.code[rows] = np.where(seen, -np.log2(np.where(seen, p[rows], 1)), longer)
     return model
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almanac.llm.components import connected_components
-from almanac.llm.tables import null_safe_join, written
+from almanac.llm.tables import null_safe_join, numbered, written
 from almanac.llm.words import mixed, text_chunks, windows, word_hashes
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
@@ -238,7 +238,11 @@ def similar_documents(spark, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark, docs: DataFrame, root: str) -> DataFrame:
-    """Keep one document, that with the smallest id, of each near-duplicate class."""
-    classes = similarity_join(docs)
-    dropped = classes.where("class_id <> doc_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti")
+    """Keep the first row of each near-duplicate class, with all its columns.
+
+    Rows are told apart by place, so repeated ids and missing ones change nothing.
+    Texts without a word have no class and stay.  An empty table stays empty.
+    """
+    rows, row = numbered(docs)
+    gone = similarity_join(rows, id_col=row).where(F.col("class_id") != F.col(row)).select(row)
+    return rows.join(gone, row, "left_anti").select(docs.columns)

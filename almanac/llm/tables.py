@@ -22,6 +22,17 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(docs: DataFrame) -> tuple[DataFrame, str]:
+    """`docs`, stored with a number for each row, and the name of that column.
+
+    A stored number tells rows apart that repeat an id or have none.
+    """
+    name = "_row"
+    while name in docs.columns:
+        name += "_"
+    return written(docs.withColumn(name, F.monotonically_increasing_id()), "numbered"), name
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, key: str, how: str) -> DataFrame:
     """Join on a key whose nulls match each other; the key appears once."""
     other = right.withColumnRenamed(key, "_other_key")

@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -252,7 +253,16 @@ def toxic_documents(spark, root: str) -> DataFrame:
 
 
 def drop_toxic(spark, docs: DataFrame, root: str) -> DataFrame:
-    """Keep the documents whose toxicity stays below the threshold."""
-    model = fit_toxicity(docs, read_table(spark, root, "labels"))
-    toxic = score_toxicity(docs, model).where(F.col("score") >= THRESHOLD).select("doc_id").distinct()
-    return docs.join(toxic, "doc_id", "left_anti")
+    """Keep the rows whose toxicity stays below the threshold, with all their columns.
+
+    Every row is judged by its own text, whatever its id; null and empty texts stay.
+    """
+    shared = spark.sparkContext.broadcast(fit_toxicity(docs, read_table(spark, root, "labels")))
+
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches, "text"):
+            score = shared.value.probability(shared.value.evidence(chunk.column("text"))[0])
+            empty = pc.equal(pc.binary_length(chunk.column("text").fill_null("")), 0)
+            yield chunk.filter(pc.or_(pa.array(score < THRESHOLD), empty))
+
+    return docs.mapInArrow(clean, docs.schema)

@@ -121,6 +121,15 @@ def read_records(data: bytes) -> Iterator[Record]:
     of length 0 at the same offset.
     """
     at, bad_from, why = 0, None, ""
+    searched, line = 0, -1  # the first version line from a place on, kept until it is passed
+
+    def next_line(start: int) -> int:
+        nonlocal searched, line
+        if not searched <= start <= line:
+            match = VERSION.search(data, start)
+            searched, line = start, match.start() if match else len(data)
+        return line
+
     while at < len(data):
         if data.startswith(MEMBER, at):
             inside, end, broken = _unzipped(data, at)
@@ -131,8 +140,10 @@ def read_records(data: bytes) -> Iterator[Record]:
             found, fault = [record] if record else [], broken
         if broken:
             # Unpacking may have run on into the next record; a member can also hold its records as plain text.
-            lines = (x.start() for x in VERSION.finditer(data, at + 1) if not found or data[x.start():x.start() + 300] not in inside)
-            end = min((p for p in (data.find(MEMBER, at + 1), next(lines, -1)) if p >= 0), default=len(data))
+            place, member = next_line(at + 1), data.find(MEMBER, at + 1)
+            while found and place < len(data) and data[place:place + 300] in inside:
+                place = next_line(place + 1)
+            end = min(place, member) if member >= 0 else place
         if fault and not found:
             if bad_from is None:
                 bad_from, why = at, fault

@@ -93,10 +93,12 @@ def test_events_fold_into_final_messages(spark):
            (1, 3, "assistant", "delta", " is", None), (1, 4, "assistant", "regenerate", "That", None),
            (1, 5, "assistant", "delta", " was", None), (1, 6, "user", "edit", "What was it?", 1),
            (1, 7, "assistant", "delta", " a test.", None), (1, 8, "user", "edit", "gone", 9),
-           (2, 1, None, "delta", "Hello", None), (2, 2, None, "delta", None, None)]
+           (2, 1, None, "delta", "Hello", None), (2, 2, None, "delta", None, None),
+           (3, 1, "user", "edit", "no such message", 0), (3, 2, "user", "edit", "nor this", None),
+           (4, 1, "user", "edit", "too early", None), (4, 2, None, "delta", "Hi", None), (4, 3, "user", "edit", "Hi!", 0)]
     events = spark.createDataFrame(log, "conv_id long, seq long, role string, kind string, text string, target long")
     got = sorted(tuple(r) for r in chat.fold_events(events).collect())
-    assert got == [(1, 1, "user", "What was it?"), (1, 2, "assistant", "That was a test."), (2, 0, "assistant", "Hello")]
+    assert got == [(1, 1, "user", "What was it?"), (1, 2, "assistant", "That was a test."), (2, 0, "assistant", "Hello"), (4, 0, "assistant", "Hi!")]
 
 
 def features(text):

@@ -6,6 +6,7 @@ All texts here are made up for the tests.
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -151,6 +152,19 @@ def test_damaged_members_give_their_sound_records():
     assert pages(bytes(hurt)) == list(range(60))
 
 
+def test_salvage_takes_time_in_proportion():
+    def seconds(n):
+        # Made-up damage: every member breaks off in its middle.
+        data = b"".join(warc.page_record({"page_id": i, "url": "u", "html": random.Random(i).randbytes(900).hex(), "refers_to": None,
+                                          "date": "d"})[:700] for i in range(n))
+        start = time.process_time()
+        assert all(r.gap for r in warc.read_records(data))
+        return time.process_time() - start
+
+    seconds(300)
+    assert seconds(8000) < 12 * seconds(2000)
+
+
 def test_blocks_without_an_http_head_are_read_whole(spark, tmp_dir):
     blocks = {"conversion": ("text/plain", b"first part\r\n\r\nsecond part"), "warcinfo": ("application/warc-fields", b"software: x\r\n"),
               "response": ("application/http; msgtype=response", b"HTTP/1.1 200 OK\r\nContent-Length: 4\r\n\r\nbody")}
