@@ -11,6 +11,7 @@ several islands, Spark tasks that pass their best solution on to the next one.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -40,6 +41,8 @@ KNOWN_PARTS = 1_000_000
 # Byte-level BPE never merges across these parts of a text, so each part's ids
 # can be looked up once it has been seen.
 PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+# The same parts of a text without other characters, found faster.
+ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.A)
 
 
 class Encoder:
@@ -57,7 +60,7 @@ class Encoder:
         """Ids as little-endian unsigned 32-bit numbers."""
         if any(s in text for s in self.special):
             return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        parts, known = PARTS.findall(text), self.known
+        parts, known = (ASCII_PARTS if text.isascii() else PARTS).findall(text), self.known
         try:
             return b"".join([known[p] for p in parts])
         except KeyError:
