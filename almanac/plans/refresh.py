@@ -44,7 +44,7 @@ def refresh_and_report(spark: SparkSession, root: str, out_dir: str) -> DataFram
 
     clean_path = f"{out_dir}/clean_observations"
     store.write_clean_table(obs, clean_path, f"{out_dir}/short_lines")
-    steps.append(("load_series", spark.read.parquet(clean_path).count(), clean_path))
+    steps.append(("load_series", store.read_clean_table(spark, clean_path).count(), clean_path))
 
     reports = {
         "range_stats": series.range_stats(annual),

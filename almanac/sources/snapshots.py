@@ -42,6 +42,6 @@ def write_snapshot_files(snapshots: DataFrame, folder: str) -> DataFrame:
 
 def read_snapshot_files(spark: SparkSession, folder: str) -> DataFrame:
     """(file_name, snapshot) for every snapshot file in `folder`."""
-    return (spark.read.text(f"{folder}/*.json")
+    return (spark.read.option("pathGlobFilter", "*.json").text(folder)
             .select(F.col("_metadata.file_name").alias("file_name"),
                     F.col("value").alias("snapshot")))

@@ -5,6 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there, on any storage Spark can reach."""
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(jpath)
+
+
+def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
+    """Read a table a job wrote with the columns of `like`; it may have no file yet."""
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], like.schema)
+    return spark.read.schema(like.schema).parquet(path)
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 

@@ -27,7 +27,7 @@ from almanac.plans import mirror, sentiment
 from almanac.plans.cleaning import clean_observations
 from almanac.session import job_folder
 from almanac.sources import snapshots as S
-from almanac.sources.tables import read_table
+from almanac.sources.tables import read_stored, read_table
 
 # Lateness bound of the watermarked daily counts.
 RELEASE_LATENESS = "7 days"
@@ -88,8 +88,8 @@ def stream_latest_observations(spark: SparkSession, lines: DataFrame, folder: st
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(table).select("series_id", "year", "period", "value",
-                                            "footnote_codes", "published_at", "loaded_at")
+    return read_stored(spark, table, clean.select("series_id", "year", "period", "value",
+                                                  "footnote_codes", "published_at", "loaded_at"))
 
 
 # Best year --------------------------------------------------------------------------
@@ -113,7 +113,7 @@ def stream_best_period(spark: SparkSession, lines: DataFrame, folder: str) -> Da
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    t = spark.read.parquet(table)
+    t = read_stored(spark, table, totals)
     order = [F.col("total_exact").isNull(), -F.col("total_exact"),
              F.col("year").isNull(), F.col("year")]
     best = first_per_group(t, ["series_id"], order, ["year", "total_exact"])
@@ -140,7 +140,7 @@ def stream_file_counts(spark: SparkSession, lines: DataFrame, folder: str) -> Da
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(table).select("file_name", "n_rows", "n_short", "n_unparseable")
+    return read_stored(spark, table, counts)
 
 
 # Daily release counts ------------------------------------------------------------------
@@ -182,7 +182,7 @@ def stream_release_counts(spark: SparkSession, lines: DataFrame, folder: str) ->
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return _roll_up_days(spark.read.parquet(table))
+    return _roll_up_days(read_stored(spark, table, per_series))
 
 
 def stream_release_counts_watermarked(spark: SparkSession, lines: DataFrame, folder: str,
@@ -243,14 +243,14 @@ def stream_api_snapshots(spark: SparkSession, responses: DataFrame, folder: str)
         rows = batch.withColumn("part", F.lit(0))
         M.merge_batch(spark, table, f"{table}_staging", rows, ["endpoint"],
                       ["requested_at", "response_id"], ["snapshot", "part"], "part")
-        current = spark.read.parquet(table).join(batch.select("endpoint"), "endpoint", "left_semi")
+        current = read_stored(spark, table, latest).join(batch.select("endpoint"), "endpoint", "left_semi")
         S.write_snapshot_files(current, files_dir).write.format("noop").mode("overwrite").save()
 
     q = (latest.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    return spark.read.parquet(table).select("endpoint", "response_id", "requested_at", "snapshot")
+    return read_stored(spark, table, latest.select("endpoint", "response_id", "requested_at", "snapshot"))
 
 
 # Jobs over a folder of tables ------------------------------------------------------------
