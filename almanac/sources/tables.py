@@ -15,7 +15,7 @@ def read_stored(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     """Read a table a job wrote with the columns of `like`; it may have no file yet."""
     if not path_exists(spark, path):
         return spark.createDataFrame([], like.schema)
-    return spark.read.schema(like.schema).parquet(path)
+    return spark.read.schema(like.schema).parquet(path).select(*like.columns)
 
 
 def table_path(root: str, name: str) -> str:
