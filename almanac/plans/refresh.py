@@ -62,3 +62,28 @@ def refresh_and_report_job(spark: SparkSession, root: str) -> DataFrame:
     return refresh_and_report(spark, root, job_folder(
         spark, "refresh", root, mirror.inputs_digest(*(read_table(spark, root, name) for name in (
             "listing_pages", "landed_files", "remote_files")))))
+
+
+def report_mirrored_files(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Sync the landing folders, then report each series' best year from the files they hold.
+
+    Lines of files that the source dropped or that could not be fetched do not count.
+    The report replaces the previous one under `out_dir`.
+    """
+    pages, landed, remote = (read_table(spark, root, name) for name in ("listing_pages", "landed_files", "remote_files"))
+    mirror.sync_mirror(spark, pages, landed, remote, f"{out_dir}/sync", f"{out_dir}/landing")
+    held = mirror.state_after(mirror.mirror_plan(pages, landed, remote), landed).select(F.col("name").alias("file_name")).distinct()
+    report = series.best_period(read_table(spark, root, "observations").join(held, "file_name", "left_semi"))
+    report.write.mode("overwrite").parquet(f"{out_dir}/best_period")
+    return spark.read.schema(report.schema).parquet(f"{out_dir}/best_period").orderBy("series_id")
+
+
+def report_mirrored_files_job(spark: SparkSession, root: str) -> DataFrame:
+    return report_mirrored_files(spark, root, job_folder(
+        spark, "mirrored_report", root, mirror.inputs_digest(*(read_table(spark, root, name) for name in (
+            "listing_pages", "landed_files", "remote_files")))))
+
+
+# DuckDB statement of the same report, used to cross-check it.
+MIRRORED_REPORT_SQL = series.BEST_PERIOD_SQL.replace(
+    "FROM observations", f"FROM observations WHERE file_name IN (SELECT name FROM ({mirror.MIRROR_STATE_AFTER_SYNC_SQL}))")

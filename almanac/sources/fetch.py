@@ -47,8 +47,13 @@ def spread_by_host(df: DataFrame, url_col: str, max_per_host: int) -> DataFrame:
 
 
 def fetch_urls(df: DataFrame, url_col: str = "url", headers: dict | None = None,
-               timeout: float = 60.0, max_per_host: int = 4) -> DataFrame:
-    """One row per input url: status, body bytes (when 2xx), error, time."""
+               timeout: float = 60.0, max_per_host: int = 4, on_error: str = "record") -> DataFrame:
+    """One row per input url: status, body bytes (when 2xx), error, time.
+
+    With `on_error="raise"` the first url that fails stops the job.
+    """
+    if on_error not in ("record", "raise"):
+        raise ValueError(f"on_error is 'record' or 'raise', not {on_error!r}")
     ship_package(df.sparkSession)
     hdrs = {**DEFAULT_HEADERS, **(headers or {})}
 
@@ -58,6 +63,8 @@ def fetch_urls(df: DataFrame, url_col: str = "url", headers: dict | None = None,
             for url in pdf[url_col]:
                 status, body, error = _get(url, hdrs, timeout)
                 ok = status is not None and 200 <= status < 300
+                if not ok and on_error == "raise":
+                    raise OSError(f"{url}: {error or status}")
                 out.append((url, status, body if ok else None, error,
                             dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)))
             yield pd.DataFrame(out, columns=["url", "http_status", "content", "error",

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from almanac.plans import mirror
 from almanac.sources import fetch
 
@@ -76,3 +78,12 @@ def test_failed_file_and_empty_listing(spark, tmp_dir):
                                 "base_url string, dest string, listing_url string")
     rows = mirror.mirror_from_source(spark, bad, landing, os.path.join(tmp_dir, "r3")).collect()
     assert [(r.dest, r.action, r.status) for r in rows] == [("/mirror/y", "error", "failed")]
+
+
+def test_a_strict_fetch_stops_at_a_failure(spark, tmp_dir):
+    with open(f"{tmp_dir}/there", "w") as file:
+        file.write("x")
+    urls = spark.createDataFrame([(f"file://{tmp_dir}/there",), (f"file://{tmp_dir}/missing",)], "url string")
+    assert sorted(r.content is None for r in fetch.fetch_urls(urls).collect()) == [False, True]
+    with pytest.raises(Exception, match="missing"):
+        fetch.fetch_urls(urls, on_error="raise").collect()

@@ -2,7 +2,7 @@
 
 import pytest
 
-from almanac.plans import api, figures, mirror, quality, sentiment, series, store
+from almanac.plans import api, figures, mirror, quality, refresh, sentiment, series, store
 from tests.helpers import duck, rows_of
 
 CASES = [
@@ -29,6 +29,8 @@ CASES = [
     (figures.revision_sizes_job, figures.REVISION_SIZES_SQL),
     (figures.annual_average_check_job, figures.ANNUAL_AVERAGE_CHECK_SQL),
     (figures.labelled_figures_job, figures.LABELLED_FIGURES_SQL),
+    (figures.population_link_job, figures.POPULATION_LINK_SQL),
+    (refresh.report_mirrored_files_job, refresh.MIRRORED_REPORT_SQL),
     (mirror.landed_inventory_summary_job, mirror.LANDED_INVENTORY_SUMMARY_SQL),
     (mirror.remote_fetch_status_job, mirror.REMOTE_FETCH_STATUS_SQL),
     (sentiment.text_input_profile_job, sentiment.TEXT_INPUT_PROFILE_SQL),
