@@ -37,6 +37,7 @@ ISLANDS, ROUNDS = 2, 2
 POPULATION, GENERATIONS = 4, 6
 MOST_TASKS = 10_000
 KNOWN_PARTS = 1_000_000
+TOGETHER = 128  # texts whose parts are looked up together: few enough to stay in a core's cache
 
 # Byte-level BPE never merges across these parts of a text, so each part's ids
 # can be looked up once it has been seen.
@@ -56,20 +57,25 @@ class Encoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.known: dict[str, bytes] = {}
 
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit numbers."""
-        if any(s in text for s in self.special):
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        parts, known = (ASCII_PARTS if text.isascii() else PARTS).findall(text), self.known
-        try:
-            return b"".join([known[p] for p in parts])
-        except KeyError:
-            if len(known) > KNOWN_PARTS:
-                known.clear()
-            new = list({p for p in parts if p not in known})
-            for p, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                known[p] = np.array(e.ids, "<u4").tobytes()
-            return b"".join([known[p] for p in parts])
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit numbers.
+
+        Parts not seen before are looked up together, once for all texts.
+        """
+        whole = {k for k, text in enumerate(texts) if any(s in text for s in self.special)}
+        parts = [[] if k in whole else (ASCII_PARTS if text.isascii() else PARTS).findall(text) for k, text in enumerate(texts)]
+        here, known = set().union(*parts), self.known
+        new = here.difference(known)
+        if len(known) + len(new) > KNOWN_PARTS:
+            known.clear()
+            new = here
+        new = list(new)
+        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            known[part] = np.array(found.ids, "<u4").tobytes()
+        ids = [b"".join([known[p] for p in found]) for found in parts]
+        for k in whole:
+            ids[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, "<u4").tobytes()
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -83,8 +89,10 @@ def _tokenise(path: str, capacity: int, end_id: int, with_ids: bool):
         encoder, end = _encoder(path), np.array([end_id], "<u4").tobytes()
         for chunk in text_chunks(batches, "text"):
             row, piece, start, length, crc, held = [], [], [], [], [], []
-            for k, text in enumerate(chunk.column("text").to_pylist()):
-                ids = encoder.encode(text or "") + end
+            texts = chunk.column("text").fill_null("").to_pylist()
+            groups = (texts[k:k + TOGETHER] for k in range(0, len(texts), TOGETHER))
+            for k, ids in enumerate(chain.from_iterable(map(encoder.encode, groups))):
+                ids += end
                 n = len(ids) // 4
                 first = (n - 1) % capacity + 1  # all pieces but the first are full
                 cuts = [0, *range(first, n + 1, capacity)]
