@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 # Patterns are anchored with \A and \z: unlike `$`, `\z` does not match
 # before a final line break, so "12\n" is not a number.
@@ -20,8 +19,6 @@ DECIMAL_PATTERN = r"\A[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 YEAR_PATTERN = r"\A[0-9]{4}\z"
 # Whole numbers written with decimal digits only.
 DIGITS_PATTERN = r"\A[0-9]+\z"
-# Type used for exact sums of values: 24 integer and 14 fractional digits.
-EXACT = DecimalType(38, 14)
 
 # White space that separates words in free text: space, tab, CR and LF.
 WORD_SPACE = "[ \\t\\r\\n]"
@@ -41,16 +38,6 @@ def empty_to_null(c) -> Column:
     return F.when(c != "", c)
 
 
-def exact_value(c) -> Column:
-    """Trimmed text read as an exact decimal, null unless it is a number.
-
-    A number too large to be summed exactly is an error, never a null.
-    """
-    t = strip_spaces(c)
-    too_large = F.raise_error(F.concat(F.lit("value too large for an exact sum: "), t)).cast(EXACT)
-    return F.when(t.rlike(DECIMAL_PATTERN), F.coalesce(t.try_cast(EXACT), too_large))
-
-
 def double_value(c) -> Column:
     """Trimmed text read as a double, null unless it is a decimal number."""
     t = strip_spaces(c)

@@ -1,8 +1,8 @@
 """Cleaned views of the raw observation and catalog tables.
 
 Observation lines arrive as untyped, padded text.  `clean_observations`
-trims the key fields (U+0020 only), reads `value` as an exact decimal and
-as a double (null unless a decimal number), and normalises footnotes.  It
+trims the key fields (U+0020 only), reads `value` as a double (null unless a
+decimal number) beside its text for exact sums, and normalises footnotes.  It
 is a single projection: Spark fuses it into the scan's codegen stage.
 """
 
@@ -23,13 +23,13 @@ CATALOG_COLUMNS = ["series_id", "survey_code", "seasonal", "sector_code", "measu
 
 
 def clean_observations(obs: DataFrame) -> DataFrame:
-    """Trimmed keys plus `value_exact` (decimal), `value` (double), `footnote`."""
+    """Trimmed keys plus `value_text` (trimmed), `value` (double), `footnote`."""
     return obs.select(
         "load_id", "line_no", "file_name",
         T.strip_spaces("series_id").alias("series_id"),
         T.strip_spaces("year").alias("year"),
         T.strip_spaces("period").alias("period"),
-        T.exact_value("value").alias("value_exact"),
+        T.strip_spaces("value").alias("value_text"),
         T.double_value("value").alias("value"),
         T.empty_to_null(T.strip_spaces("footnote_codes")).alias("footnote_codes"),
         "published_at", "loaded_at",

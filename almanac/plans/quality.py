@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions import exact
 from almanac.functions import text as T
 from almanac.plans.cleaning import CLEAN_OBSERVATIONS_SQL as _CLEAN
 from almanac.plans.cleaning import CURRENT_CATALOG_SQL as _CAT
@@ -94,7 +95,7 @@ def expected_periods(catalog: DataFrame) -> DataFrame:
 
 def missing_periods(obs: DataFrame, catalog: DataFrame) -> DataFrame:
     """Expected periods of catalog series with no published value."""
-    published = (clean_observations(obs).filter(F.col("value_exact").isNotNull())
+    published = (clean_observations(obs).filter(F.col("value").isNotNull())
                  .select("series_id", "year", "period").distinct())
     expected = expected_periods(catalog)
     cond = ((expected["series_id"] == published["series_id"])
@@ -107,9 +108,9 @@ def conflicting_observations(obs: DataFrame) -> DataFrame:
     """Keys published with two or more different numeric values."""
     clean = clean_observations(obs).filter(F.col("period").isNotNull())
     agg = (clean.groupBy("series_id", "year", "period")
-           .agg(F.count_distinct("value_exact").alias("n_values"),
-                F.min("value_exact").cast("double").alias("min_value"),
-                F.max("value_exact").cast("double").alias("max_value"),
+           .agg(F.count_distinct(exact.number_key(F.col("value_text"))).alias("n_values"),
+                F.min("value").alias("min_value"),
+                F.max("value").alias("max_value"),
                 F.count_distinct("load_id").alias("n_loads")))
     return agg.filter(F.col("n_values") >= 2)
 

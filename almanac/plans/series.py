@@ -3,7 +3,7 @@ and the period-aligned join with the annual population table.
 
 Every report sums all periods of a year, annual-average rows included, and
 counts repeated and revised lines each time they occur.  Sums are exact
-decimals; ranks break ties on the smaller year text.
+whatever the size of the numbers; ranks break ties on the smaller year text.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions import exact
 from almanac.functions import text as T
 from almanac.operators.ranking import first_per_group, top_k_per_group
 from almanac.plans.cleaning import CLEAN_OBSERVATIONS_SQL as _CLEAN
@@ -30,43 +31,43 @@ def period_totals(obs: DataFrame) -> DataFrame:
     """Exact sum, row count and value count per (series_id, year).
 
     Partial aggregation on every map task shrinks the hottest series to one
-    row per year before the shuffle.
+    row per year (and place of very large or small numbers) before the shuffle.
     """
-    clean = clean_observations(obs)
-    return (clean.groupBy("series_id", "year")
-            .agg(F.sum("value_exact").alias("total_exact"),
-                 F.count(F.lit(1)).alias("n_rows"),
-                 F.count("value_exact").alias("n_values")))
+    keys = ["series_id", "year"]
+    return exact.totals(exact.sum_parts(clean_observations(obs), keys, "value_text"), keys)
+
+
+def best_of(totals: DataFrame) -> DataFrame:
+    """Per series, the row of `period_totals` with the greatest total, as a double."""
+    best = first_per_group(totals, ["series_id"], _rank_order(), ["year", "total"])
+    return (best.select("series_id", "year", exact.as_double(F.col("total")).alias("total_value"))
+            .orderBy("series_id"))
 
 
 def _rank_order():
     """Greater total first, null totals last, then smaller year, null year last."""
-    return [F.col("total_exact").isNull(), -F.col("total_exact"),
+    return [F.col("total").isNull(), exact.negated(F.col("total")),
             F.col("year").isNull(), F.col("year")]
 
 
 def period_totals_report(obs: DataFrame) -> DataFrame:
     return period_totals(obs).select(
-        "series_id", "year", F.col("total_exact").cast("double").alias("total_value"),
+        "series_id", "year", exact.as_double(F.col("total")).alias("total_value"),
         "n_rows", "n_values")
 
 
 def best_period(obs: DataFrame) -> DataFrame:
     """One row per series: the year with the greatest total, as a double."""
-    totals = period_totals(obs)
-    best = first_per_group(totals, ["series_id"], _rank_order(), ["year", "total_exact"])
-    return (best.select("series_id", "year",
-                        F.col("total_exact").cast("double").alias("total_value"))
-            .orderBy("series_id"))
+    return best_of(period_totals(obs))
 
 
 def top_k_periods(obs: DataFrame, k: int = 3) -> DataFrame:
     """Each series' k best years, ranked 1..k (rank 1 is `best_period`)."""
     totals = period_totals(obs)
-    order = [F.col("total_exact").desc_nulls_last(), F.col("year").asc_nulls_last()]
+    order = [F.col("total").desc_nulls_last(), F.col("year").asc_nulls_last()]
     ranked = top_k_per_group(totals, ["series_id"], order, k)
     return ranked.select("series_id", F.col("rank").cast("int").alias("rank"), "year",
-                         F.col("total_exact").cast("double").alias("total_value"))
+                         exact.as_double(F.col("total")).alias("total_value"))
 
 
 def best_period_preview(obs: DataFrame, n: int = 20) -> DataFrame:
@@ -92,8 +93,8 @@ def series_range_stats(obs: DataFrame, first_year: int = RANGE_FIRST_YEAR,
     y = T.four_digit_year(F.col("year"))
     kept = clean.filter(y.between(first_year, last_year))
     return (kept.groupBy("series_id")
-            .agg(F.count("value_exact").alias("n_values"),
-                 F.avg("value_exact").cast("double").alias("mean_value"),
+            .agg(F.count("value").alias("n_values"),
+                 F.avg("value").alias("mean_value"),
                  F.stddev_samp("value").alias("stddev_value")))
 
 
@@ -146,12 +147,12 @@ def year_over_year(obs: DataFrame) -> DataFrame:
         .filter(F.col("y").isNotNull())
     w = Window.partitionBy("series_id").orderBy("y")
     prev = totals.withColumn("prev_year", F.lag("y").over(w)) \
-        .withColumn("prev_exact", F.lag("total_exact").over(w))
+        .withColumn("prev_exact", F.lag("total").over(w))
     return prev.select(
         "series_id", F.col("y").alias("year"),
-        F.col("total_exact").cast("double").alias("total_value"),
-        "prev_year", F.col("prev_exact").cast("double").alias("prev_total_value"),
-        (F.col("total_exact") - F.col("prev_exact")).cast("double").alias("change"))
+        exact.as_double(F.col("total")).alias("total_value"),
+        "prev_year", exact.as_double(F.col("prev_exact")).alias("prev_total_value"),
+        exact.as_double(exact.difference(F.col("total"), F.col("prev_exact"))).alias("change"))
 
 
 # Jobs over a folder of tables ------------------------------------------------

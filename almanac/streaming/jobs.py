@@ -18,13 +18,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almanac.functions import exact
 from almanac.functions import text as T
 from almanac.functions.time import as_instant, as_wall_clock
 from almanac.operators import merge as M
-from almanac.operators.ranking import first_per_group
 from almanac.plans import api as A
 from almanac.plans import mirror, sentiment
 from almanac.plans.cleaning import clean_observations
+from almanac.plans.series import best_of
 from almanac.session import job_folder
 from almanac.sources import snapshots as S
 from almanac.sources.tables import read_stored, read_table
@@ -98,27 +99,21 @@ def stream_best_period(spark: SparkSession, lines: DataFrame, folder: str) -> Da
     """Running exact totals per (series, year) live in the state store; each
     micro-batch's changed totals are upserted (latest batch wins) and the
     best year per series is read from the totals table."""
-    clean = clean_observations(lines)
-    totals = (clean.groupBy("series_id", "year")
-              .agg(F.sum("value_exact").alias("total_exact"), F.count(F.lit(1)).alias("n_rows")))
+    keys = ["series_id", "year"]
+    totals = exact.sum_parts(clean_observations(lines), keys, "value_text")
     table = f"{folder}/totals"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
                 .withColumn("part", year_folder()))
-        M.merge_batch(spark, table, f"{table}_staging", rows, ["series_id", "year"],
-                      ["batch_id"], ["total_exact", "n_rows", "part"], "part")
+        M.merge_batch(spark, table, f"{table}_staging", rows, [*keys, "place"],
+                      ["batch_id"], ["units", "n_rows", "n_values", "part"], "part")
 
     q = (totals.writeStream.outputMode("update").foreachBatch(write)
          .option("checkpointLocation", f"{folder}/checkpoint")
          .trigger(availableNow=True).start())
     run_to_end(q)
-    t = read_stored(spark, table, totals)
-    order = [F.col("total_exact").isNull(), -F.col("total_exact"),
-             F.col("year").isNull(), F.col("year")]
-    best = first_per_group(t, ["series_id"], order, ["year", "total_exact"])
-    return best.select("series_id", "year", F.col("total_exact").cast("double")
-                       .alias("total_value")).orderBy("series_id")
+    return best_of(exact.totals(read_stored(spark, table, totals), keys))
 
 
 # Per-file load checks ---------------------------------------------------------------
