@@ -45,7 +45,8 @@ def _digits_and_exponent(t: Column) -> tuple[Column, Column]:
 
 
 def _parts(t: Column) -> Column:
-    """Struct of the greatest place and the texts of all parts, greatest first."""
+    """Struct of the greatest place and the texts of all parts, greatest first.
+    Null has one part, null, at place 0."""
     digits, exponent = _digits_and_exponent(t)
     last = exponent + DIGITS // 2
     padded = F.concat(digits, F.repeat(F.lit("0"), F.pmod(last, F.lit(DIGITS)).cast("int")))
@@ -54,21 +55,37 @@ def _parts(t: Column) -> Column:
     part = F.when(t.startswith("-"), F.lit("-$1.$2 ")).otherwise(F.lit("$1.$2 "))
     cut = F.regexp_replace(F.lpad(padded, n * DIGITS, F.lit("0")), F.lit("([0-9]{12})([0-9]{12})"), part)
     long = F.struct((low + n - 1).alias("top"), F.split(F.trim(cut), " ").alias("texts"))
-    short = F.struct(F.lit(0).cast("bigint").alias("top"), F.array(t).alias("texts"))
     none = F.struct(F.lit(0).cast("bigint").alias("top"), F.array(F.lit(None).cast("string")).alias("texts"))
-    return F.when(t.rlike(_SHORT), short).when(t.rlike(DECIMAL_PATTERN), long).otherwise(none)
+    return F.when(t.isNotNull(), long).otherwise(none)
 
 
 def sum_parts(df: DataFrame, keys: Sequence[str], text: str) -> DataFrame:
     """Per `keys` and place: the sum `units` of the numbers written in column
-    `text`, `n_rows` and `n_values` (each row counted at one place only)."""
-    cut = df.select(*keys, _parts(F.col(text)).alias("_n"))
-    rows = cut.select(*keys, F.col("_n.top").alias("_top"), F.posexplode("_n.texts").alias("_i", "_part"))
+    `text`, `n_rows` and `n_values` (each row counted at one place only).
+
+    Short numbers are summed first, so that only long ones are cut into parts,
+    each text once.  A stream can be aggregated only once and skips that step."""
+    t = F.col(text)
+    short = t.rlike(_SHORT)
+    read = df.select(*keys, F.when(short, t.cast(PART)).cast("decimal(27,12)").alias("_short"),
+                     F.when(~short & t.rlike(DECIMAL_PATTERN), t).alias("_long"))
+    if df.isStreaming:
+        valued = F.coalesce("_short", F.length("_long")).isNotNull().cast("bigint")
+        read = read.select(*keys, "_long", F.col("_short").cast(SUM).alias("_units"),
+                           F.lit(1).cast("bigint").alias("n_rows"), valued.alias("n_values"))
+    else:
+        read = read.groupBy(*keys, "_long").agg(
+            F.sum("_short").alias("_units"), F.count(F.lit(1)).alias("n_rows"),
+            (F.count("_short") + F.count("_long")).alias("n_values"))
+    cut = read.select(*keys, "_units", "n_rows", "n_values", _parts(F.col("_long")).alias("_n"))
+    rows = cut.select(*keys, "_units", "n_rows", "n_values", F.col("_n.top").alias("_top"),
+                      F.posexplode("_n.texts").alias("_i", "_part"))
+    units = F.coalesce((F.col("_part").cast(PART) * F.col("n_rows").cast("decimal(13,0)")).cast(SUM), "_units")
     first = F.col("_i") == 0
     return (rows.withColumn("place", F.col("_top") - F.col("_i")).groupBy(*keys, "place")
-            .agg(F.sum(F.col("_part").cast(PART).cast("decimal(27,12)")).alias("units"),
-                 F.count_if(first).alias("n_rows"),
-                 F.count_if(first & F.col("_part").isNotNull()).alias("n_values")))
+            .agg(F.sum(units).cast(SUM).alias("units"),
+                 F.sum(F.when(first, F.col("n_rows")).otherwise(0)).alias("n_rows"),
+                 F.sum(F.when(first, F.col("n_values")).otherwise(0)).alias("n_values")))
 
 
 def totals(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
