@@ -69,14 +69,29 @@ class Encoder:
         if len(known) + len(new) > KNOWN_PARTS:
             known.clear()
             new = here
-        new = list(new)
-        for part, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            known[part] = np.array(found.ids, "<u4").tobytes()
+        self._learn(new)
         ids = [b"".join([known[p] for p in found]) for found in parts]
         for k in whole:
             ids[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, "<u4").tobytes()
         return ids
 
+    def _learn(self, new: set[str]) -> None:
+        """Look up the ids of parts.
+
+        Words that begin with a space are split at it again when they stand in a
+        row, so they are looked up as one text; that takes half the time."""
+        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
+        if words:
+            found = self.tokenizer.encode("".join(words), add_special_tokens=False)
+            ids = np.array(found.ids, "<u4").tobytes()
+            starts = (4 * np.flatnonzero(np.diff(found.word_ids, prepend=-1))).tolist()
+            if len(starts) == len(words):
+                self.known.update(zip(words, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
+                new = new.difference(words)
+        rest = list(new)
+        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
+            self.known[part] = np.array(found.ids, "<u4").tobytes()
+
 
 @lru_cache(maxsize=1)
 def _encoder(path: str) -> Encoder:

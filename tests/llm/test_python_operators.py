@@ -176,6 +176,21 @@ def test_blocks_without_an_http_head_are_read_whole(spark, tmp_dir):
     assert got == {"conversion": (blocks["conversion"][1], None), "warcinfo": (blocks["warcinfo"][1], None), "response": (b"body", 4)}
 
 
+def test_part_lookups_equal_whole_text_ids():
+    from tokenizers import Tokenizer
+
+    from almanac.llm.packing import Encoder
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rng = random.Random(8)
+    words = [" word", " \u00e9t\u00e9", " \u4e2d\u6587", " \u02b0x", " \u0915\u093f", " a1", "'s", " 's", "  two", "\n", " \U0001f600", " \u2167",
+             "end", " \u0130I", " \ua7f7q", " \U00031350", " \u00aa"]
+    texts = ["", " ", *("".join(rng.choices(words, k=rng.randrange(1, 30))) for _ in range(500))]
+    tokenizer, encoder = Tokenizer.from_file(path), Encoder(path)
+    want = [np.array(tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert encoder.encode(texts) == want == encoder.encode(texts)
+
+
 def test_packing_loses_no_token(spark, odd):
     from tokenizers import Tokenizer
 
