@@ -18,6 +18,9 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Recording a Python call site for every column doubles the time to build a
+    # query; set this to true to see those lines in error messages.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     # JSON allows repeated object keys (the last one wins); accept them.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
