@@ -15,6 +15,7 @@ def previous_value(df: DataFrame, keys: Sequence[str], cut: str, order: Sequence
     `cut` is a column that never falls along `order`, a day for instance.  A
     group is sorted one cut at a time, and each cut hands its last value on to the
     next, so a group of any length is shared by many tasks.  Keys must not be null.
+    The rows are merged with those values, as either side may be too big to broadcast.
     """
     inside = Window.partitionBy(*keys, cut).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     earlier = Window.partitionBy(*keys).orderBy(cut).rowsBetween(Window.unboundedPreceding, -1)
@@ -23,5 +24,5 @@ def previous_value(df: DataFrame, keys: Sequence[str], cut: str, order: Sequence
             .agg(F.max(F.when(F.col("_value").isNotNull(), F.struct(*order, "_value"))).getField("_value").alias("_end"))
             .withColumn("_handed", F.last("_end", ignorenulls=True).over(earlier)).drop("_end"))
     return (rows.withColumn("_near", F.last("_value", ignorenulls=True).over(inside))
-            .join(ends, [*keys, cut])
+            .join(ends.hint("merge"), [*keys, cut])
             .withColumn(name, F.coalesce("_near", "_handed")).drop("_value", "_near", "_handed"))

@@ -34,6 +34,9 @@ def snapshot_changes(api: DataFrame) -> DataFrame:
 
     Every version's pairs go to itself and to its successor, where they are grouped
     once; a version never meets more than one other.
+
+    The size of records cannot be told from that of the stored responses, which are
+    compressed; the joins ask for a merge, so that records are never broadcast.
     """
     valid = api.filter((F.col("http_status") == 200) & J.is_json("body"))
     texts = _timed(valid.select("endpoint", "response_id", "requested_at",
@@ -46,14 +49,14 @@ def snapshot_changes(api: DataFrame) -> DataFrame:
     meets = F.explode(F.array(F.struct(F.lit(True).alias("new"), F.col("response_id").alias("of")),
                               F.struct(F.lit(False).alias("new"), F.col("before").alias("of"))))
     sent = changed.select("response_id", meets.alias("side")).select("response_id", "side.new", "side.of")
-    both = (sent.join(pairs.withColumnRenamed("response_id", "of"), "of").groupBy("response_id", "nation", "year")
+    both = (sent.join(pairs.withColumnRenamed("response_id", "of").hint("merge"), "of").groupBy("response_id", "nation", "year")
             .agg(F.bool_or("new").alias("is_new"), F.bool_or(~F.col("new")).alias("is_old"),
                  F.max(F.when(~F.col("new"), F.col("population"))).alias("old_population"),
                  F.max(F.when(F.col("new"), F.col("population"))).alias("new_population")))
     change = (F.when(~F.col("is_old"), "added").when(~F.col("is_new"), "removed")
               .when(~F.col("old_population").eqNullSafe(F.col("new_population")), "changed"))
     differ = both.withColumn("change", change).filter("change is not null").drop("is_new", "is_old")
-    return (changed.join(differ, "response_id", "left")
+    return (changed.join(differ.hint("merge"), "response_id", "left")
             .select("endpoint", "response_id", "requested_at", "nation", "year",
                     F.coalesce("change", F.lit("text")).alias("change"), "old_population", "new_population"))
 

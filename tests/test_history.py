@@ -112,6 +112,12 @@ def test_snapshot_changes_match_a_fold(spark):
     assert check_changes(responses(spark, rows[1:2])) == []
 
 
+def test_records_of_responses_are_never_broadcast(spark, sf01):
+    changes = history.snapshot_changes(spark.read.parquet(f"{sf01}/api_responses.parquet"))
+    plan = changes._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_snapshot_changes_match_a_fold_on_tables(spark, folder):
     assert check_changes(spark.read.parquet(f"{data_dir()}/{folder}/api_responses.parquet"))
