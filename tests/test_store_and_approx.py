@@ -39,6 +39,17 @@ def test_distinct_lines(spark, sf001):
     assert lines.count() == obs.select("load_id", "line_no").distinct().count()
 
 
+def test_lines_are_dealt_out_before_they_are_compared(spark, sf001, monkeypatch):
+    monkeypatch.setattr(store, "LINES_PER_TASK", 100)
+    obs = spark.read.parquet(sf001 + "/observations.parquet")
+    lines = store.distinct_lines(obs.union(obs))
+    # No task compares more lines than its share, neither before nor after the shuffle.
+    after = plan_text(lines).split("Exchange")
+    assert len(after) == 2 and "Aggregate" not in after[1]
+    assert lines.rdd.getNumPartitions() == math.ceil(2 * obs.count() / 100)
+    assert rows_of(lines) == rows_of(obs.select(*store.LINE_COLUMNS).distinct())
+
+
 def test_approx_distinct_within_bound(spark, sf01):
     obs = spark.read.parquet(sf01 + "/observations.parquet")
     exact = {r.file_name: r.n for r in obs.groupBy("file_name")
