@@ -14,6 +14,7 @@ the library never removes files it did not write in the same run.
 from __future__ import annotations
 
 import hashlib
+from math import ceil
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -340,9 +341,19 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 # Replaying the history -------------------------------------------------------------
 
-def apply_listings(state: DataFrame, pages: DataFrame, remote: DataFrame) -> DataFrame:
-    """Folder contents after applying good listing `pages` in time order to
-    `state` (dest, name, added_at).
+MOST_ROUNDS = 4  # each round reads all fetches and the whole state again
+
+
+def good_listings(pages: DataFrame) -> DataFrame:
+    """The good pages that list any name, with their `names`; others change nothing."""
+    return (pages.filter(F.col("http_status") == 200)
+            .select("dest", "base_url", "page_id", "fetched_at", H.listed_names("html").alias("names"))
+            .filter(F.size("names") > 0))
+
+
+def apply_listings(state: DataFrame, steps: DataFrame, remote: DataFrame) -> DataFrame:
+    """Folder contents after applying `steps` (see `good_listings`) in time order
+    to `state` (dest, name, added_at).
 
     Names evolve independently, so the fold has a closed form.  Only pages
     that list at least one name can remove or add; call them steps 1..M of
@@ -353,11 +364,6 @@ def apply_listings(state: DataFrame, pages: DataFrame, remote: DataFrame) -> Dat
     while its url's latest fetch at that time succeeded; it was added at the
     first such step.
     """
-    good = pages.filter(F.col("http_status") == 200)
-    named = good.select("dest", "base_url", "page_id", "fetched_at",
-                        F.coalesce(H.listed_names("html"), F.array().cast("array<string>"))
-                        .alias("names"))
-    steps = named.filter(F.size("names") > 0)
     w_step = Window.partitionBy("dest").orderBy("fetched_at", "page_id")
     steps = steps.withColumn("step", F.row_number().over(w_step))
     n_steps = steps.groupBy("dest").agg(F.max("step").alias("m"))
@@ -395,22 +401,27 @@ def initial_state(landed: DataFrame) -> DataFrame:
 
 def replay_history(pages: DataFrame, landed: DataFrame, remote: DataFrame) -> DataFrame:
     """Final folder contents after applying every good listing in time order."""
-    return apply_listings(initial_state(landed), pages, remote)
+    return apply_listings(initial_state(landed), good_listings(pages), remote)
 
 
 def replay_in_rounds(spark: SparkSession, pages: DataFrame, landed: DataFrame,
-                     remote: DataFrame, state_dir: str, pages_per_round: int = 64) -> DataFrame:
+                     remote: DataFrame, state_dir: str, pages_per_round: int | None = None) -> DataFrame:
     """The same replay, applied in rounds of `pages_per_round` good pages per
     folder, with each folder's state written after every round.
 
-    The page-to-round plan is written first; a round whose state folder is
-    complete is skipped, so a stopped run resumes after the last applied
-    round, and the result equals a single pass.
+    By default a round has 64 pages, or more where that would make over
+    `MOST_ROUNDS` rounds, so that the work grows with the history and not with its
+    square.  The names of each page and its round are written first; a round whose
+    state folder is complete is skipped, so a stopped run resumes after the last
+    applied round, and the result equals a single pass.
     """
     plan_path = f"{state_dir}/_rounds"
     if not _exists(spark, f"{plan_path}/_SUCCESS"):
+        if pages_per_round is None:
+            longest = pages.filter(F.col("http_status") == 200).groupBy("dest").count().agg(F.max("count")).first()[0]
+            pages_per_round = max(64, ceil((longest or 0) / MOST_ROUNDS))
         w = Window.partitionBy("dest").orderBy("fetched_at", "page_id")
-        (pages.filter(F.col("http_status") == 200)
+        (good_listings(pages)
          .withColumn("round", F.floor((F.row_number().over(w) - 1) / pages_per_round)
                      .cast("int"))
          .write.mode("overwrite").parquet(plan_path))

@@ -151,6 +151,16 @@ def test_replay_in_rounds_equals_single_pass(spark, tmp_dir):
     assert again == want
 
 
+def test_long_histories_take_few_rounds(spark, tmp_dir):
+    rng = random.Random(3)
+    pool = [f"f{i}.txt" for i in range(5)]
+    pages = [page(i, rng.sample(pool, rng.randint(1, 4)), i // 9) for i in range(1, 400)]
+    landed, remote = [landed_row(pool[0])], [fetch(n, rng.randint(0, 40), rng.choice([200, 404])) for n in pool * 3]
+    got = mirror.replay_in_rounds(spark, *frames(spark, pages, landed, remote), tmp_dir).collect()
+    assert {tuple(x) for x in got} == replay_by_folding(pages, landed, remote)
+    assert len([d for d in os.listdir(tmp_dir) if d.startswith("round=")]) == mirror.MOST_ROUNDS
+
+
 def fold_tables(spark, root):
     """The fold over the real tables, with names from the library's extractor."""
     pages = spark.read.parquet(f"{root}/listing_pages.parquet").collect()
