@@ -7,9 +7,7 @@ order, gives the same table.  Only the partitions a batch touches are
 rewritten.  The merged partitions are first written to a staging folder and
 then swapped in with dynamic partition overwrite, so the job never reads and
 overwrites the same files at once.  A swap that was cut short is repeated from
-the staging folder before the next merge.  Progress is a small table of applied
-batch ids, written after each batch, so a stopped run resumes at the first
-batch not recorded.
+the staging folder before the next merge.
 """
 
 from __future__ import annotations
@@ -76,14 +74,3 @@ def merge_batch(spark: SparkSession, table: str, staging: str, batch: DataFrame,
     (merged.hint("rebalance", partition_col)
      .write.mode("overwrite").partitionBy(partition_col).parquet(staging))
     _swap_in(spark, table, staging, batch.schema, partition_col)
-
-
-def applied_batches(spark: SparkSession, progress: str) -> set:
-    if not _exists(spark, progress):
-        return set()
-    return {r[0] for r in spark.read.parquet(progress).select("batch_id").collect()}
-
-
-def record_batch(spark: SparkSession, progress: str, batch_id: int) -> None:
-    spark.createDataFrame([(batch_id,)], "batch_id bigint") \
-        .write.mode("append").parquet(progress)

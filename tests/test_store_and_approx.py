@@ -21,6 +21,25 @@ def test_upsert_is_idempotent_and_batch_insensitive(spark, sf001, tmp_dir):
     assert rows_of(big) == want
 
 
+def test_upsert_takes_few_steps_and_only_new_loads(spark, sf01, tmp_dir, monkeypatch):
+    merges = []
+
+    def merge_batch(spark, table, staging, batch, *rest):
+        merges.append({r.load_id for r in batch.select("load_id").distinct().collect()})
+        return merge(spark, table, staging, batch, *rest)
+
+    merge = store.M.merge_batch
+    monkeypatch.setattr(store.M, "merge_batch", merge_batch)
+    obs = spark.read.parquet(sf01 + "/observations.parquet").filter("load_id % 3 = 0")
+    # Many loads: each line of these is made a load of its own.
+    many = obs.limit(200).withColumn("load_id", F.monotonically_increasing_id())
+    store.upsert_loads(spark, many.filter("load_id < 190"), tmp_dir)
+    assert len(merges) == store.MOST_STEPS
+    got = store.upsert_loads(spark, many, tmp_dir)
+    assert len(merges) == store.MOST_STEPS + 1 and merges[-1] <= set(range(190, 200))
+    assert rows_of(got) == rows_of(store.latest_observations(many).drop("n_versions"))
+
+
 def test_write_clean_table_partitions_and_quarantine(spark, sf001, tmp_dir):
     obs = spark.read.parquet(sf001 + "/observations.parquet")
     table, quarantine = os.path.join(tmp_dir, "clean"), os.path.join(tmp_dir, "short")
