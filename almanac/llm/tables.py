@@ -14,11 +14,12 @@ def written(df: DataFrame, name: str) -> DataFrame:
     """`df`, computed once and stored in the shared folder.
 
     Later steps read the stored table, so a lost executor costs them no more
-    than their own tasks.
+    than their own tasks.  Texts and token ids take far less room with zstd than
+    with Spark's usual codec.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/corpus/{name}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
