@@ -29,6 +29,7 @@ COVERED = 50  # percent of a phrase's occurrences that a longer one has to hold
 TOP = 2000  # phrases reported of each language
 FILTER_BITS = 27  # the filter of frequent pairs has 2 to this power bits
 TRIE_PHRASES = 400_000  # phrases in one trie
+CHUNK = 1 << 20  # bytes of text counted at once: their arrays take over ten times as much memory
 UNKNOWN = "und"
 
 _SPACE, _BREAK = np.zeros(256, bool), np.zeros(256, bool)
@@ -91,7 +92,7 @@ def _tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _count_short(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Words with their language and text, and pairs by hash alone."""
     names = ["lang", "word", "key", "n"]
-    for chunk in text_chunks(batches, "text"):
+    for chunk in text_chunks(batches, "text", CHUNK):
         words, hashes, lang = _hashed(chunk)
         at, n = _tally(hashes)
         text = np.where(words.data == 10, np.uint8(32), words.data)
@@ -110,7 +111,7 @@ def _count_long(bits: np.ndarray):
         return bits[(keys >> np.uint64(70 - FILTER_BITS)).astype(np.int64)] >> (keys & np.uint64(63)) & np.uint64(1) > 0
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, "text"):
+        for chunk in text_chunks(batches, "text", CHUNK):
             words, hashes, lang = _hashed(chunk)
             pairs = windows(hashes, 2)
             known = words.joined[:-1] & frequent(pairs)
@@ -130,7 +131,7 @@ def _count_phrases(trie: Trie):
     """Occurrences of each phrase of the trie; a phrase has its language and a line break before it."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts, roots = np.zeros(trie.size + 1, np.int64), {}
-        for chunk in text_chunks(batches, "text"):
+        for chunk in text_chunks(batches, "text", CHUNK):
             words = Words(chunk.column("text"))
             langs = chunk.column("lang").to_pylist()
             for lang in set(langs) - roots.keys():

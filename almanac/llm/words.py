@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 
 CHUNK_BYTES = 4 << 20
@@ -31,16 +32,16 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-def text_chunks(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Slices of the batches with about `CHUNK_BYTES` of text each, one row at least."""
+def text_chunks(batches: Iterator[pa.RecordBatch], text: str, most: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with at most `most` bytes of text each, but one row at least."""
     for batch in batches:
-        sizes = np.diff(_bytes_of(batch.column(text))[1])
+        sizes = pc.binary_length(batch.column(text)).fill_null(0).to_pylist()
         start, held = 0, 0
         for i, size in enumerate(sizes):
-            if held and held + size > CHUNK_BYTES:
+            if held and held + size > most:
                 yield batch.slice(start, i - start)
                 start, held = i, 0
-            held += int(size)
+            held += size
         if start < batch.num_rows:
             yield batch.slice(start)
 

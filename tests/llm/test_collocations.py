@@ -2,12 +2,15 @@
 
 import random
 import re
+import tracemalloc
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from almanac.llm.collocations import cohesion, collocations, document_collocations
+from almanac.llm.collocations import _count_long, _count_short, cohesion, collocations, document_collocations
 from almanac.llm.tries import build_trie
 from tests.conftest import data_dir
 
@@ -71,3 +74,17 @@ def test_trie_finds_its_phrases_and_no_others():
         other = bytes(rng.choices(b"abcd \xff", k=rng.randint(1, 9)))
         state = trie.walk(other)
         assert (state >= 0 and trie.accept[state] < len(phrases)) == (other in known)
+
+
+def test_counting_takes_little_memory_beside_its_texts():
+    rng = random.Random(4)
+    words = ["".join(rng.choices("etaoins", k=rng.randint(2, 9))) for _ in range(5000)]
+    texts = [" ".join(rng.choices(words, k=500)) for _ in range(2500)]
+    batch = pa.RecordBatch.from_pydict({"lang": ["l1"] * len(texts), "text": texts})
+    for count in (_count_short, _count_long(np.full(1 << 21, ~np.uint64(0)))):
+        tracemalloc.start()
+        for _ in count(iter([batch])):
+            pass
+        most = tracemalloc.get_traced_memory()[1]
+        tracemalloc.stop()
+        assert most < 6 * batch.nbytes
