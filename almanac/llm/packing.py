@@ -11,22 +11,24 @@ several islands, Spark tasks that pass their best solution on to the next one.
 from __future__ import annotations
 
 import os
-import re
+import unicodedata
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import accumulate, chain, pairwise
 from math import ceil
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almanac.llm.tables import written
-from almanac.llm.words import text_chunks
+from almanac.llm.words import _bytes_of, text_chunks
 from almanac.session import ship_package
 from almanac.sources.tables import read_table
 
@@ -37,60 +39,108 @@ ISLANDS, ROUNDS = 2, 2
 POPULATION, GENERATIONS = 4, 6
 MOST_TASKS = 10_000
 KNOWN_PARTS = 1_000_000
-TOGETHER = 128  # texts whose parts are looked up together: few enough to stay in a core's cache
 
-# Byte-level BPE never merges across these parts of a text, so each part's ids
-# can be looked up once it has been seen.
-PARTS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# The same parts of a text without other characters, found faster.
-ASCII_PARTS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?[A-Za-z]+| ?[0-9]+| ?[^\sA-Za-z0-9]+|\s+(?!\S)|\s+", re.A)
+LETTER, NUMBER, SPACE, RECENT = 1, 2, 3, 4  # kinds of characters; all others are 0
+
+
+@lru_cache(maxsize=1)
+def _kinds() -> np.ndarray:
+    """The kind of each character; tokenizers may not know the recent letters and numbers yet."""
+    every, kinds = "".join(map(chr, range(0x110000))), np.zeros(0x110000, np.uint8)
+    for kind, pattern in ((LETTER, r"\p{L}+"), (NUMBER, r"\p{N}+"), (SPACE, r"\s+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    known = np.flatnonzero((kinds == LETTER) | (kinds == NUMBER))
+    kinds[[i for i in known.tolist() if unicodedata.category(every[i]) == "Cn"]] = RECENT
+    return kinds
+
+
+def part_starts(data: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the parts begin that byte-level BPE never merges across, and where recent characters stand.
+
+    `data` has the UTF-8 bytes of texts on end, `first` the start of each text and
+    the end.  A part is a run of letters, numbers, spaces or other characters.  A
+    blank before a run belongs to it, any other last space is a part of its own,
+    and so are endings such as 's and 'll.
+    """
+    kind, far = _kinds()[data], data >= 128
+    codes = np.frombuffer(data[far].tobytes().decode().encode("utf-32-le"), "<u4")
+    kind[far] = np.repeat(_kinds()[codes], 2 + (codes > 0x7FF) + (codes > 0xFFFF))
+    edge = np.zeros(len(data) + 3, bool)
+    edge[first] = True
+    begins = edge[:len(data) + 1].copy()
+    begins[1:-1] |= kind[1:] != kind[:-1]
+    after = np.flatnonzero((kind[1:] != SPACE) & (kind[:-1] == SPACE)) + 1
+    after = after[~edge[after]]
+    last = after - 1
+    for _ in range(2):  # back to the first byte of a space beyond ASCII
+        last -= data[last] & 0xC0 == 0x80
+    begins[last] = True
+    begins[after] = data[last] != 32
+    mark = np.flatnonzero(begins[:-1] & (data == 39))
+    one, two = (np.append(data, np.zeros(2, np.uint8))[mark + k] for k in (1, 2))
+    short = np.isin(one, list(b"stmd")) & ~edge[mark + 1]
+    long = np.isin(one.astype(int) << 8 | two, [int.from_bytes(x) for x in (b"re", b"ve", b"ll")]) & ~edge[mark + 1] & ~edge[mark + 2]
+    begins[mark[short | long] + 1] = False
+    begins[np.append(mark[short] + 2, mark[long] + 3)] = True
+    return np.flatnonzero(begins[:-1]), np.flatnonzero(kind == RECENT)
 
 
 class Encoder:
-    """Token ids of texts from a byte-level BPE tokenizer file."""
+    """Token ids of texts from a byte-level BPE tokenizer file.
+
+    Each part's ids are looked up once: the tokenizer's model merges its bytes,
+    which it wants spelled as letters.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         self.tokenizer = Tokenizer.from_file(path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.known: dict[str, bytes] = {}
+        self.parts = self.ids = pa.array([], pa.large_binary())  # known parts, and the ids of each
+        # Visible Latin-1 characters spell themselves; other bytes have the letters after them, in order.
+        letters = sorted(map(ord, ByteLevel.alphabet()))
+        self.letters = np.zeros(256, "<u2")
+        self.letters[[*(x for x in letters if x < 256), *sorted(set(range(256)).difference(letters))]] = letters
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text as little-endian unsigned 32-bit numbers.
-
-        Parts not seen before are looked up together, once for all texts.
-        """
+        """Ids of each text as little-endian unsigned 32-bit numbers."""
+        data, first = _bytes_of(pa.array(texts, pa.large_string()))
+        starts, recent = part_starts(data, first)
+        parts = pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(starts), [
+            None, pa.py_buffer(np.append(starts, len(data))), pa.py_buffer(data)]).dictionary_encode()
+        _, ends, ids = self._ids_of(parts.dictionary).take(parts.indices).buffers()
+        ends = np.frombuffer(ends, np.int64)[np.searchsorted(starts, first)].tolist() if len(starts) else [0] * len(first)
+        out = [ids[a:b].to_pybytes() if b > a else b"" for a, b in pairwise(ends)]
         whole = {k for k, text in enumerate(texts) if any(s in text for s in self.special)}
-        parts = [[] if k in whole else (ASCII_PARTS if text.isascii() else PARTS).findall(text) for k, text in enumerate(texts)]
-        here, known = set().union(*parts), self.known
-        new = here.difference(known)
-        if len(known) + len(new) > KNOWN_PARTS:
-            known.clear()
-            new = here
-        self._learn(new)
-        ids = [b"".join([known[p] for p in found]) for found in parts]
-        for k in whole:
-            ids[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, "<u4").tobytes()
-        return ids
-
-    def _learn(self, new: set[str]) -> None:
-        """Look up the ids of parts.
-
-        Words that begin with a space are split at it again when they stand in a
-        row, so they are looked up as one text; that takes half the time."""
-        words = [p for p in new if p[0] == " " and p[1:].isalpha()]
-        if words:
-            found = self.tokenizer.encode("".join(words), add_special_tokens=False)
-            ids = np.array(found.ids, "<u4").tobytes()
-            starts = (4 * np.flatnonzero(np.diff(found.word_ids, prepend=-1))).tolist()
-            if len(starts) == len(words):
-                self.known.update(zip(words, map(ids.__getitem__, map(slice, starts, [*starts[1:], len(ids)]))))
-                new = new.difference(words)
-        rest = list(new)
-        for part, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)):
-            self.known[part] = np.array(found.ids, "<u4").tobytes()
+        for k in whole.union((np.searchsorted(first, recent, "right") - 1).tolist()):
+            out[k] = np.array(self.tokenizer.encode(texts[k], add_special_tokens=False).ids, "<u4").tobytes()
+        return out
+
+    def _ids_of(self, parts: pa.Array) -> pa.Array:
+        """The ids of different parts; those not seen before are looked up."""
+        place = pc.index_in(parts, self.parts).fill_null(-1).to_numpy()
+        new = place < 0
+        if len(self.parts) + new.sum() > KNOWN_PARTS:
+            self.parts, self.ids = parts, self._merged(parts)
+            return self.ids
+        found = parts.filter(pa.array(new))
+        place = np.where(new, len(self.parts) + np.cumsum(new) - 1, place)
+        self.parts, self.ids = pa.concat_arrays([self.parts, found]), pa.concat_arrays([self.ids, self._merged(found)])
+        return self.ids.take(pa.array(place))
+
+    def _merged(self, parts: pa.Array) -> pa.Array:
+        parts = parts.to_pylist()
+        spelled = self.letters[np.frombuffer(b"".join(parts), np.uint8)].tobytes().decode("utf-16-le")
+        merge, ids, ends = self.tokenizer.model.tokenize, array("I"), [0]
+        for a, b in pairwise(accumulate(map(len, parts), initial=0)):
+            ids.extend([token.id for token in merge(spelled[a:b])])
+            ends.append(4 * len(ids))
+        return pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(parts), [
+            None, pa.py_buffer(np.array(ends, np.int64)), pa.py_buffer(np.array(ids, "<u4"))])
 
 
 @lru_cache(maxsize=1)
@@ -105,8 +155,7 @@ def _tokenise(path: str, capacity: int, end_id: int, with_ids: bool):
         for chunk in text_chunks(batches, "text"):
             row, piece, start, length, crc, held = [], [], [], [], [], []
             texts = chunk.column("text").fill_null("").to_pylist()
-            groups = (texts[k:k + TOGETHER] for k in range(0, len(texts), TOGETHER))
-            for k, ids in enumerate(chain.from_iterable(map(encoder.encode, groups))):
+            for k, ids in enumerate(encoder.encode(texts)):
                 ids += end
                 n = len(ids) // 4
                 first = (n - 1) % capacity + 1  # all pieces but the first are full

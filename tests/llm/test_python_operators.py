@@ -191,6 +191,33 @@ def test_part_lookups_equal_whole_text_ids():
     assert encoder.encode(texts) == want == encoder.encode(texts)
 
 
+def test_any_mix_of_characters_has_the_ids_of_the_tokenizer(monkeypatch):
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(9)
+    pool = [*" \n\t'sravel1Z!_\x00\x1c\x85\u00a0\u3000\u00e9\u4e2d\u00b2\u0301\u0558\U0001f600\U0001e6c0", "  ", "'s", "'re", "'ll", "'S", "<|endoftext|>"]
+    texts = ["", "'", "'r", *("".join(rng.choices(pool, k=rng.randrange(1, 14))) for _ in range(5000))]
+    want = [np.array(e.ids, "<u4").tobytes() for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert encoder.encode(texts) == want
+    monkeypatch.setattr(packing, "KNOWN_PARTS", 50)  # known parts are forgotten again and again
+    assert [i for k in range(0, len(texts), 100) for i in encoder.encode(texts[k:k + 100])] == want
+
+
+def test_known_words_cost_little_time():
+    encoder = packing.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    rng = random.Random(8)
+    words = ["".join(rng.choices("etaoins\u00e9", k=rng.randint(2, 9))) for _ in range(20_000)]
+    texts = [" ".join(rng.choices(words, k=400)) for _ in range(1000)]
+    encoder.encode(texts)
+
+    def seconds(encode):
+        start = time.process_time()
+        encode()
+        return time.process_time() - start
+
+    plain = min(seconds(lambda: [encoder.tokenizer.encode(t, add_special_tokens=False) for t in texts]) for _ in range(2))
+    assert min(seconds(lambda: encoder.encode(texts)) for _ in range(4)) < plain / 8
+
+
 def test_packing_loses_no_token(spark, odd):
     from tokenizers import Tokenizer
 
